@@ -25,7 +25,7 @@ def _col(c: Column | str) -> Column:
 def json_type(v: Column, path: str) -> Column:
     """JSON type of a field of a VARIANT: BIGINT, STRING, VOID (json null),
     DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT<...>, ARRAY<...>; null when absent."""
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
 def _is_integer(v: Column, path: str) -> Column:

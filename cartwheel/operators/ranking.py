@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,30 @@ def top_k(df: DataFrame, measure: str, keys: Sequence[str], k: int) -> DataFrame
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """The first ``n`` rows in the given column order, nulls first."""
     return df.orderBy(*[F.asc_nulls_first(c) for c in order_by]).limit(n)
+
+
+def ordered_index(df: DataFrame, order_by: Sequence[str], name: str = "index",
+                  start: int = 1, checkpoint: bool = True) -> DataFrame:
+    """Add consecutive positions ``start, start+1, ...`` in the order of
+    ``order_by`` without funnelling the rows through one task.
+
+    Rows are range-partitioned and sorted on the order keys; each row's
+    position is its partition's offset (the row counts of all earlier
+    partitions, one small row per partition) plus its place inside the
+    partition. The sorted frame is checkpointed first so both passes see the
+    same partitions.
+    """
+    keys = list(order_by)
+    local = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+             .withColumn("_part", F.spark_partition_id())
+             .withColumn("_local", F.monotonically_increasing_id()
+                         - F.shiftleft(F.col("_part").cast("long"), 33)))
+    if checkpoint:
+        local = local.checkpoint(eager=True)
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition, so broadcasting the offsets is always small.
+    numbered = local.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(start)) \
+        .drop("_part", "_local", "_offset")

@@ -14,6 +14,7 @@ from cartwheel.functions import (
     csv_fields, default_quantity, is_integer_text, is_plain_price,
     parse_event_time, parse_price, truncate_to_int,
 )
+from cartwheel.sources import landed
 from cartwheel.sources.landed import UPLOAD_KEY
 
 WEB_LOG_FIELDS = ("log_id", "timestamp", "customer_id", "product_id", "action", "quantity")
@@ -99,3 +100,23 @@ def split_rejects(parsed: DataFrame, target: str) -> tuple[DataFrame, DataFrame]
         *UPLOAD_KEY, "record_no", F.lit(target).alias("target"), "reason",
         F.col("raw_text").alias("raw"))
     return accepted, rejected
+
+
+PARSERS = {
+    "web_logs": parse_web_log_records,
+    "product": parse_product_records,
+    "customer": parse_customer_records,
+}
+# Warehouse table loaded by each routing target.
+TARGET_TABLES = {"web_logs": "web_logs", "product": "products", "customer": "customers"}
+
+
+def parse_landed(uploads: DataFrame, target: str) -> DataFrame:
+    """Typed rows with ``reason`` for every data record of the uploads routed
+    to ``target``: CSV bodies by position after the header, JSON-array bodies
+    by name."""
+    mine = uploads.where(F.col("target") == target).select(*UPLOAD_KEY, "extension", "body")
+    csv = landed.csv_records(mine.where(F.col("extension").endswith("csv")).drop("extension"))
+    js = landed.json_records(mine.where(F.col("extension").endswith("json")).drop("extension"))
+    parse = PARSERS[target]
+    return parse(csv).unionByName(parse(js))

@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import EVENT_TIME_FORMAT
 
+# Quoting with doubled inner quotes, no trimming of surrounding spaces (the
+# writer trims by default), and event times as yyyy-MM-dd HH:mm:ss.
+CSV_TEXT_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": EVENT_TIME_FORMAT,
+    "timestampFormat": EVENT_TIME_FORMAT,
+}
+
 
 def csv_field(v: Column) -> Column:
     """One CSV field: quoted, inner quotes doubled, when it holds a comma,
@@ -38,10 +49,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     commas, quotes and apostrophes round-trip; times are written as
     ``yyyy-MM-dd HH:mm:ss``."""
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode)
-     .option("header", header).option("quote", '"').option("escape", '"')
-     .option("timestampNTZFormat", EVENT_TIME_FORMAT)
-     .option("timestampFormat", EVENT_TIME_FORMAT)
+    (out.write.mode(mode).options(**CSV_TEXT_OPTIONS)
+     .option("header", header)
      .csv(path))
 
 
@@ -49,13 +58,18 @@ def export_quoted_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Export comma-separated files with every field quoted, inner quotes
     doubled, no header unless asked, overwriting ``path``; one file per
     partition, written in parallel."""
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS)
      .option("header", header).option("quoteAll", True)
-     .option("quote", '"').option("escape", '"')
-     .option("timestampNTZFormat", EVENT_TIME_FORMAT)
      .csv(path))
 
 
+def read_csv(spark, path: str, schema, header: bool = True):
+    """Read CSV written by ``write_csv`` or ``export_quoted_csv`` back with a
+    declared schema, binding fields by position."""
+    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
+            .option("header", header).option("mode", "PERMISSIVE").csv(path))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Parquet with exactly the frame's columns (no index column)."""
     df.write.mode(mode).parquet(path)

@@ -109,19 +109,46 @@ def unique_customers(activity: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"))
 
 
+# Below this many distinct values a sketch can be off by a whole hash
+# collision (10 values estimated as 9), while an exact count is cheap because
+# the group is small; above it the HyperLogLog++ estimate is used.
+EXACT_BELOW = 1000
+
+
+def approx_distinct_by(df: DataFrame, keys: list[str], value: str, rsd: float = 0.01,
+                       exact_below: int = EXACT_BELOW) -> DataFrame:
+    """``(*keys, approx)``: distinct ``value`` count per group, a HyperLogLog++
+    estimate for large groups and an exact count for groups whose estimate is
+    below ``exact_below``. Each large group costs one fixed-size sketch per
+    partition instead of a shuffle of its distinct values."""
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(*keys)
+    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
+             .agg(F.count_distinct(value).alias("_exact")))
+    return (est.join(exact, keys, "left")
+            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx")))
+
+
+def approx_distinct(df: DataFrame, value: str, rsd: float = 0.01,
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """One row, ``approx``: the distinct count of ``value``, exact when the
+    estimate is below ``exact_below`` (so zero stays zero)."""
+    estimate = df.agg(F.approx_count_distinct(value, rsd)).first()[0]
+    if estimate < exact_below:
+        return df.agg(F.count_distinct(value).cast("double").alias("approx"))
+    return df.agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx"))
+
+
 def approx_unique_viewers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row, ``viewers_approx``: a HyperLogLog++ estimate of the distinct
-    viewers, with a fixed-size sketch per partition instead of a shuffle of
-    every customer code."""
-    return views_only(activity).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("viewers_approx"))
+    """One row, ``viewers_approx``: the estimated number of distinct viewers."""
+    return approx_distinct(views_only(activity), "customer_id", rsd) \
+        .withColumnRenamed("approx", "viewers_approx")
 
 
 def approx_viewers_per_product(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(product_id, viewers_approx)`` per viewed product."""
-    return (views_only(activity).groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("viewers_approx")))
+    return approx_distinct_by(views_only(activity), ["product_id"], "customer_id", rsd) \
+        .withColumnRenamed("approx", "viewers_approx")
 
 
 def _funnel_measures() -> list[Column]:

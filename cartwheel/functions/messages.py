@@ -47,7 +47,12 @@ def decode_log(body: Column | str) -> Column:
     whose four text fields are strings, null or absent. Other keys are
     ignored. Fields of invalid bodies are null.
     """
-    v = F.try_parse_json(_col(body))
+    return decode_variant(F.try_parse_json(_col(body)))
+
+
+def decode_variant(v: Column) -> Column:
+    """``decode_log`` on a body already parsed into a VARIANT (null when the
+    text was not JSON)."""
     log_id = F.try_variant_get(v, "$.log_id", "bigint")
     quantity = F.try_variant_get(v, "$.quantity", "int")
     q_type = json_type(v, "$.quantity")

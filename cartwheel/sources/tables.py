@@ -16,11 +16,34 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the per-row work (parsing, conforming, joining).
+FACT_TABLES = ("web_logs", "queue_messages", "landed_files")
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str,
                schema: StructType | None = None) -> DataFrame:
-    """Read one warehouse table with its declared schema."""
+    """Read one warehouse table with its declared schema.
+
+    Fact tables stored as a few large, unsplittable files are spread over
+    the cluster's task slots (see ``spread``).
+    """
     schema = schema or TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(warehouse, name))
+    df = spark.read.schema(schema).parquet(table_path(warehouse, name))
+    return spread(df) if name in FACT_TABLES else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks (default: the
+    cluster's default parallelism) when its scan yields fewer partitions.
+
+    A Parquet row group is the smallest unit a scan can split, so a table of
+    one large row group is read by one task. Large tables scan as many
+    partitions and are returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_stream_table(spark: SparkSession, warehouse: str, name: str,

@@ -211,3 +211,18 @@ def product_sales_gap(sales_all: DataFrame, activity: DataFrame) -> DataFrame:
     gap = (F.coalesce(F.col("sales_all"), F.lit(0)) -
            F.coalesce(F.col("sales_known"), F.lit(0))).cast(MONEY)
     return both.select("product_id", "sales_all", "sales_known", gap.alias("gap"))
+
+
+def daily_activity(activity: DataFrame) -> DataFrame:
+    """Per event date (null for rows without a valid time): actions, views,
+    cart additions, purchases, distinct viewing customers and revenue."""
+    action = F.col("action")
+    purchase = action == "purchase"
+    return activity.groupBy(F.to_date("event_ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(action == "view").alias("views"),
+        F.count_if(action == "add_to_cart").alias("carts"),
+        F.count_if(purchase).alias("purchases"),
+        F.count_distinct(F.when(action == "view", F.col("customer_id"))).alias("visitors"),
+        _money_sum(F.when(purchase, amount())).alias("revenue"),
+    )

@@ -202,6 +202,11 @@ def customer_activity_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.customer_activity_summary(activity_table(spark, warehouse))
 
 
+def daily_activity_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Actions, visitors, purchases and revenue per event date."""
+    return reports.daily_activity(activity_table(spark, warehouse))
+
+
 def product_sales_gap(spark: SparkSession, warehouse: str) -> DataFrame:
     logs, products, customers = read_inputs(spark, warehouse)
     activity = joins.denormalize(logs, products, customers)

@@ -240,3 +240,12 @@ UNION ALL SELECT 'queue_messages', COUNT(*) FROM queue_messages
 UNION ALL SELECT 'landed_files', COUNT(*) FROM landed_files"""
 
 BUILD_ACTIVITY_TABLE_SQL = with_activity("SELECT * FROM activity")
+
+DAILY_ACTIVITY_ROLLUP_SQL = with_activity("""
+SELECT CAST(event_ts AS DATE) AS event_date, COUNT(*) AS actions,
+       COUNT(*) FILTER (WHERE action = 'view') AS views,
+       COUNT(*) FILTER (WHERE action = 'add_to_cart') AS carts,
+       COUNT(*) FILTER (WHERE action = 'purchase') AS purchases,
+       COUNT(DISTINCT customer_id) FILTER (WHERE action = 'view') AS visitors,
+       CAST(SUM(quantity * price) FILTER (WHERE action = 'purchase') AS DECIMAL(38,2)) AS revenue
+FROM activity GROUP BY 1""")

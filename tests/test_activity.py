@@ -47,6 +47,7 @@ CHECKED = {
     "product_sales_gap": (act.product_sales_gap, sql.PRODUCT_SALES_GAP_SQL),
     "shared_log_ids": (act.shared_log_ids, sql.SHARED_LOG_IDS_SQL),
     "repeated_dimension_keys": (act.repeated_dimension_keys, sql.REPEATED_DIMENSION_KEYS_SQL),
+    "daily_activity_rollup": (act.daily_activity_rollup, sql.DAILY_ACTIVITY_ROLLUP_SQL),
 }
 
 

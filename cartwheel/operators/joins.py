@@ -17,15 +17,19 @@ from cartwheel.schemas import ACTIVITY_COLUMNS, MONEY
 BROADCAST_MAX_ROWS = 300_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      rows_of: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The count is a cheap distributed aggregate over a dimension table. Larger
-    sides are returned unmarked and joined with a shuffle instead.
+    The bound is proven by counting at most ``max_rows + 1`` rows of
+    ``rows_of`` (default ``df`` itself); pass the base table when ``df`` is
+    derived from it by projections, filters or ``distinct`` so the check
+    never runs the derivation. Larger sides are returned unmarked and joined
+    with a shuffle instead.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = (rows_of if rows_of is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -68,7 +72,7 @@ def line_sales(logs: DataFrame, products: DataFrame,
     """One ``(sales, product_id, product_name)`` row per purchase line, priced
     from the catalog before any customer join: sales = price x quantity."""
     p = bounded_broadcast(products.select("product_id", "product_name", "price"),
-                          max_broadcast_rows)
+                          max_broadcast_rows, rows_of=products)
     rows = purchases_only(logs).select("product_id", "quantity").join(p, "product_id")
     return rows.select((F.col("price") * F.col("quantity")).cast(MONEY).alias("sales"),
                        "product_id", "product_name")

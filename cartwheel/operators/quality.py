@@ -52,10 +52,10 @@ def unmatched_log_keys(logs: DataFrame, products: DataFrame, customers: DataFram
                     F.count_if(F.col("action") == "purchase").alias("n_purchases")))
     product_keys = bounded_broadcast(
         products.select("product_id").distinct().withColumn("p_hit", F.lit(True)),
-        max_broadcast_rows)
+        max_broadcast_rows, rows_of=products)
     customer_keys = bounded_broadcast(
         customers.select("customer_id").distinct().withColumn("c_hit", F.lit(True)),
-        max_broadcast_rows)
+        max_broadcast_rows, rows_of=customers)
     flagged = (per_key.join(product_keys, "product_id", "left")
                .join(customer_keys, "customer_id", "left"))
     return (flagged.groupBy(F.coalesce("p_hit", F.lit(False)).alias("product_matched"),

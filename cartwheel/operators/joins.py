@@ -17,6 +17,13 @@ from cartwheel.schemas import ACTIVITY_COLUMNS, MONEY
 BROADCAST_MAX_ROWS = 300_000
 
 
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting at most
+    ``max_rows + 1`` of them. On an unfiltered Parquet table the count reads
+    no column data, only row-group metadata."""
+    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       rows_of: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
@@ -27,10 +34,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     never runs the derivation. Larger sides are returned unmarked and joined
     with a shuffle instead.
     """
-    if max_rows <= 0:
-        return df
-    n = (rows_of if rows_of is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits(rows_of if rows_of is not None else df, max_rows) else df
 
 
 def join_products(logs: DataFrame, products: DataFrame,

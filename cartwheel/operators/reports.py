@@ -3,6 +3,12 @@
 Sums of money are exact decimals: they ignore nulls and are null when nothing
 non-null was summed. Every aggregate runs as a partial (map-side) aggregate
 followed by one shuffle on the grouping key.
+
+Reports accept either the row-level activity table or a *weighted* one from
+``operators.activity.preaggregated_activity``, where each row stands for
+``_n`` activity rows and carries their summed quantity (``_qty``) and amount
+(``_amount``) and their first and last event time. All measures are additive,
+so both give the same results.
 """
 
 from __future__ import annotations
@@ -30,6 +36,41 @@ def _money_sum(c: Column | str) -> Column:
     return F.sum(c).cast(MONEY)
 
 
+def _weighted(df: DataFrame) -> bool:
+    return "_n" in df.columns
+
+
+def rows_of(df: DataFrame) -> Column:
+    """Number of activity rows."""
+    return F.sum("_n") if _weighted(df) else F.count(F.lit(1))
+
+
+def rows_if(df: DataFrame, cond: Column) -> Column:
+    """Number of activity rows meeting ``cond``."""
+    if _weighted(df):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+    return F.count_if(cond)
+
+
+def amount_sum(df: DataFrame, cond: Column | None = None) -> Column:
+    """Exact sum of amounts (of rows meeting ``cond``)."""
+    value = F.col("_amount") if _weighted(df) else amount()
+    return _money_sum(value if cond is None else F.when(cond, value))
+
+
+def quantity_sum(df: DataFrame, cond: Column | None = None) -> Column:
+    value = F.col("_qty") if _weighted(df) else F.col("quantity")
+    return F.sum(value if cond is None else F.when(cond, value)).cast("bigint")
+
+
+def first_event(df: DataFrame) -> Column:
+    return F.min("_first" if _weighted(df) else "event_ts")
+
+
+def last_event(df: DataFrame) -> Column:
+    return F.max("_last" if _weighted(df) else "event_ts")
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row, ``n``: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("n"))
@@ -39,7 +80,7 @@ def action_counts(activity: DataFrame) -> DataFrame:
     """``(action, n)`` per exact action text, most frequent first; null
     actions left out."""
     return (activity.where(F.col("action").isNotNull())
-            .groupBy("action").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("action").agg(rows_of(activity).alias("n"))
             .orderBy(F.desc("n"), F.asc("action")))
 
 
@@ -59,27 +100,27 @@ def action_share(activity: DataFrame) -> DataFrame:
 
 def total_sales(activity: DataFrame) -> DataFrame:
     """One row, ``total_sales``: the sum of all purchase amounts."""
-    return purchases_only(activity).agg(_money_sum(amount()).alias("total_sales"))
+    return purchases_only(activity).agg(amount_sum(activity).alias("total_sales"))
 
 
 def revenue_by_product(activity: DataFrame) -> DataFrame:
     """``(product_id, total_sale)`` ascending by product id."""
     return (purchases_only(activity).groupBy("product_id")
-            .agg(_money_sum(amount()).alias("total_sale"))
+            .agg(amount_sum(activity).alias("total_sale"))
             .orderBy("product_id"))
 
 
 def revenue_by_category(activity: DataFrame) -> DataFrame:
     """``(category, total_sale_by_category)`` ascending, null category first."""
     return (purchases_only(activity).groupBy("category")
-            .agg(_money_sum(amount()).alias("total_sale_by_category"))
+            .agg(amount_sum(activity).alias("total_sale_by_category"))
             .orderBy(F.asc_nulls_first("category")))
 
 
 def spend_by_customer(activity: DataFrame) -> DataFrame:
     """``(customer_id, total_purchase)`` per customer with a purchase."""
     return (purchases_only(activity).groupBy("customer_id")
-            .agg(_money_sum(amount()).alias("total_purchase")))
+            .agg(amount_sum(activity).alias("total_purchase")))
 
 
 def spend_by_named_customer(activity: DataFrame) -> DataFrame:
@@ -87,7 +128,7 @@ def spend_by_named_customer(activity: DataFrame) -> DataFrame:
     loaded with two names forms two groups."""
     return (purchases_only(activity)
             .groupBy("customer_id", "first_name", "last_name")
-            .agg(_money_sum(amount()).alias("total_spending")))
+            .agg(amount_sum(activity).alias("total_spending")))
 
 
 def product_sales(logs: DataFrame, products: DataFrame, line_sales_df: DataFrame) -> DataFrame:
@@ -151,26 +192,26 @@ def approx_viewers_per_product(activity: DataFrame, rsd: float = 0.01) -> DataFr
         .withColumnRenamed("approx", "viewers_approx")
 
 
-def _funnel_measures() -> list[Column]:
+def _funnel_measures(df: DataFrame) -> list[Column]:
     action = F.col("action")
     purchase = action == "purchase"
     return [
-        F.count_if(action == "view").alias("views"),
-        F.count_if(action == "add_to_cart").alias("carts"),
-        F.count_if(purchase).alias("purchases"),
-        F.sum(F.when(purchase, F.col("quantity"))).cast("bigint").alias("units"),
-        _money_sum(F.when(purchase, amount())).alias("revenue"),
+        rows_if(df, action == "view").alias("views"),
+        rows_if(df, action == "add_to_cart").alias("carts"),
+        rows_if(df, purchase).alias("purchases"),
+        quantity_sum(df, purchase).alias("units"),
+        amount_sum(df, purchase).alias("revenue"),
     ]
 
 
 def product_funnel(activity: DataFrame) -> DataFrame:
     """Per product: views, cart additions, purchases, units and revenue."""
-    return activity.groupBy("product_id").agg(*_funnel_measures())
+    return activity.groupBy("product_id").agg(*_funnel_measures(activity))
 
 
 def category_funnel(activity: DataFrame) -> DataFrame:
     """Per category text (null is one group): the same funnel measures."""
-    return activity.groupBy("category").agg(*_funnel_measures())
+    return activity.groupBy("category").agg(*_funnel_measures(activity))
 
 
 def customer_activity_summary(activity: DataFrame) -> DataFrame:
@@ -178,13 +219,13 @@ def customer_activity_summary(activity: DataFrame) -> DataFrame:
     action = F.col("action")
     purchase = action == "purchase"
     return activity.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.count_if(action == "view").alias("views"),
-        F.count_if(action == "add_to_cart").alias("carts"),
-        F.count_if(purchase).alias("purchases"),
-        _money_sum(F.when(purchase, amount())).alias("spend"),
-        F.min("event_ts").alias("first_event"),
-        F.max("event_ts").alias("last_event"),
+        rows_of(activity).alias("actions"),
+        rows_if(activity, action == "view").alias("views"),
+        rows_if(activity, action == "add_to_cart").alias("carts"),
+        rows_if(activity, purchase).alias("purchases"),
+        amount_sum(activity, purchase).alias("spend"),
+        first_event(activity).alias("first_event"),
+        last_event(activity).alias("last_event"),
     )
 
 
@@ -205,7 +246,7 @@ def product_sales_gap(sales_all: DataFrame, activity: DataFrame) -> DataFrame:
     """Per product number with a catalog-joined purchase: sales before the
     customer join, sales after it, and the difference (null sums as 0)."""
     known = (purchases_only(activity).groupBy("product_id")
-             .agg(_money_sum(amount()).alias("sales_known")))
+             .agg(amount_sum(activity).alias("sales_known")))
     both = sales_all.withColumnRenamed("product_sales", "sales_all") \
         .join(known, "product_id", "left")
     gap = (F.coalesce(F.col("sales_all"), F.lit(0)) -
@@ -218,11 +259,13 @@ def daily_activity(activity: DataFrame) -> DataFrame:
     cart additions, purchases, distinct viewing customers and revenue."""
     action = F.col("action")
     purchase = action == "purchase"
-    return activity.groupBy(F.to_date("event_ts").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.count_if(action == "view").alias("views"),
-        F.count_if(action == "add_to_cart").alias("carts"),
-        F.count_if(purchase).alias("purchases"),
+    if "event_date" not in activity.columns:
+        activity = activity.withColumn("event_date", F.to_date("event_ts"))
+    return activity.groupBy("event_date").agg(
+        rows_of(activity).alias("actions"),
+        rows_if(activity, action == "view").alias("views"),
+        rows_if(activity, action == "add_to_cart").alias("carts"),
+        rows_if(activity, purchase).alias("purchases"),
         F.count_distinct(F.when(action == "view", F.col("customer_id"))).alias("visitors"),
-        _money_sum(F.when(purchase, amount())).alias("revenue"),
+        amount_sum(activity, purchase).alias("revenue"),
     )

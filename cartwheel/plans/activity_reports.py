@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import conform, joins, quality, ranking, reports
+from cartwheel.operators.activity import preaggregated_activity
+from cartwheel.operators.joins import BROADCAST_MAX_ROWS
 from cartwheel.schemas import ACTIVITY, ACTIVITY_COLUMNS, MONEY
 from cartwheel.session import job_dir
 from cartwheel.sources.tables import read_table
@@ -30,6 +32,21 @@ def activity_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return joins.denormalize(*read_inputs(spark, warehouse))
 
 
+def activity_for(spark: SparkSession, warehouse: str, dims: list[str],
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The activity a report over ``dims`` needs.
+
+    With a customer file small enough to broadcast, the row-level activity
+    table (no shuffle before the report's own aggregate). Otherwise logs are
+    aggregated per customer and ``dims`` before they are shuffled to the
+    customer join (see ``operators.activity``).
+    """
+    logs, products, customers = read_inputs(spark, warehouse)
+    if joins.fits(customers, max_broadcast_rows):
+        return joins.denormalize(logs, products, customers, max_broadcast_rows)
+    return preaggregated_activity(logs, products, customers, dims, max_broadcast_rows)
+
+
 # -- the activity table and its row-level views -------------------------------
 
 def conform_web_logs(spark: SparkSession, warehouse: str, width: int | None = 3) -> DataFrame:
@@ -102,16 +119,16 @@ def activity_with_product_sales(spark: SparkSession, warehouse: str) -> DataFram
 
 # -- reports -------------------------------------------------------------------
 
-def action_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.action_counts(activity_table(spark, warehouse))
+def action_counts(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.action_counts(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def action_share(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.action_share(activity_table(spark, warehouse))
+def action_share(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.action_share(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def total_sales(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.total_sales(activity_table(spark, warehouse))
+def total_sales(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.total_sales(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
 def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -120,36 +137,43 @@ def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.product_sales(logs, products, joins.line_sales(logs, products))
 
 
-def revenue_by_product(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.revenue_by_product(activity_table(spark, warehouse))
+def revenue_by_product(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.revenue_by_product(activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
 
 
-def revenue_by_category(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.revenue_by_category(activity_table(spark, warehouse))
+def revenue_by_category(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.revenue_by_category(activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
 
 
-def spend_by_customer(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.spend_by_customer(activity_table(spark, warehouse))
+def spend_by_customer(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.spend_by_customer(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def top_products(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
-    by_product = reports.revenue_by_product(activity_table(spark, warehouse))
+def top_products(spark: SparkSession, warehouse: str, k: int = 1,
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    by_product = reports.revenue_by_product(
+        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
     return ranking.top_k(by_product, "total_sale", ["product_id"], k)
 
 
-def top_customers(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
-    spend = reports.spend_by_customer(activity_table(spark, warehouse))
+def top_customers(spark: SparkSession, warehouse: str, k: int = 10,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    spend = reports.spend_by_customer(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
     return ranking.top_k(spend, "total_purchase", ["customer_id"], k)
 
 
-def top_categories(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
-    by_category = reports.revenue_by_category(activity_table(spark, warehouse)) \
+def top_categories(spark: SparkSession, warehouse: str, k: int = 1,
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    activity = activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows)
+    by_category = reports.revenue_by_category(activity) \
         .withColumnRenamed("total_sale_by_category", "revenue")
     return ranking.top_k(by_category, "revenue", ["category"], k)
 
 
-def top_customers_named(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
-    spend = reports.spend_by_named_customer(activity_table(spark, warehouse))
+def top_customers_named(spark: SparkSession, warehouse: str, k: int = 10,
+                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    spend = reports.spend_by_named_customer(
+        activity_for(spark, warehouse, ["action", "first_name", "last_name"], max_broadcast_rows))
     return ranking.top_k(spend, "total_spending",
                          ["customer_id", "first_name", "last_name"], k)
 
@@ -174,42 +198,48 @@ def top_customers_weighted(spark: SparkSession, warehouse: str, k: int = 10) ->
                          ["customer_id", "first_name", "last_name"], k)
 
 
-def distinct_viewers(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.distinct_viewers(activity_table(spark, warehouse))
+def distinct_viewers(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.distinct_viewers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def unique_customers(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.unique_customers(activity_table(spark, warehouse))
+def unique_customers(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.unique_customers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def approx_unique_viewers(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.approx_unique_viewers(activity_table(spark, warehouse))
+def approx_unique_viewers(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.approx_unique_viewers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def approx_viewers_per_product(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.approx_viewers_per_product(activity_table(spark, warehouse))
+def approx_viewers_per_product(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.approx_viewers_per_product(
+        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
 
 
-def product_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.product_funnel(activity_table(spark, warehouse))
+def product_funnel(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.product_funnel(activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
 
 
-def category_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.category_funnel(activity_table(spark, warehouse))
+def category_funnel(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.category_funnel(activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
 
 
-def customer_activity_summary(spark: SparkSession, warehouse: str) -> DataFrame:
-    return reports.customer_activity_summary(activity_table(spark, warehouse))
+def customer_activity_summary(spark: SparkSession, warehouse: str,
+                              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return reports.customer_activity_summary(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def daily_activity_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
+def daily_activity_rollup(spark: SparkSession, warehouse: str,
+                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Actions, visitors, purchases and revenue per event date."""
-    return reports.daily_activity(activity_table(spark, warehouse))
+    return reports.daily_activity(
+        activity_for(spark, warehouse, ["action", "event_date"], max_broadcast_rows))
 
 
-def product_sales_gap(spark: SparkSession, warehouse: str) -> DataFrame:
-    logs, products, customers = read_inputs(spark, warehouse)
-    activity = joins.denormalize(logs, products, customers)
+def product_sales_gap(spark: SparkSession, warehouse: str,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per product number: sales before and after the customer join."""
+    logs, products, _ = read_inputs(spark, warehouse)
+    activity = activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows)
     return reports.product_sales_gap(joins.product_sales_by_number(logs, products), activity)
 
 

@@ -70,6 +70,27 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     check_against_sql(spark, name, odd)
 
 
+PREAGGREGATED = ["action_counts", "action_share", "total_sales", "revenue_by_product",
+                 "revenue_by_category", "spend_by_customer", "top_products", "top_customers",
+                 "top_categories", "top_customers_named", "distinct_viewers", "unique_customers",
+                 "product_funnel", "category_funnel", "customer_activity_summary",
+                 "daily_activity_rollup", "product_sales_gap"]
+
+
+@pytest.mark.parametrize("name", PREAGGREGATED)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_preaggregated_path_matches_sql(spark, request, folder, name):
+    # A bound of 0 rows makes the customer file count as too large to
+    # broadcast, so logs are aggregated before the customer join.
+    path = request.getfixturevalue(folder)
+    job, query = CHECKED[name]
+    df = job(spark, path, max_broadcast_rows=0)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duck_rows(query, path)
+    assert df.columns == cols
+    assert same_rows(got, want), diff(got, want)
+
+
 # A hand-worked fixture: row 9 is a purchase without quantity, row 10 has an
 # unknown product, row 11 an unknown customer, row 12 a malformed code.
 # Names and contact details are made up for the test.

@@ -87,3 +87,17 @@ def write_text_files(lines: DataFrame, path: str, file_col: str, order_col: str,
      .sortWithinPartitions(file_col, order_col)
      .select(file_col, text_col)
      .write.mode("errorifexists").partitionBy(file_col).text(path))
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100,
+                properties: dict[str, str] | None = None) -> int:
+    """Append ``df`` to a database table over JDBC, committing in batches of
+    ``batch_size`` rows per task, then return the table's row count.
+
+    Columns are mapped by name. Values travel as bound parameters, so text
+    with quotes or apostrophes is stored unchanged.
+    """
+    options = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode("append").options(**options).jdbc(url, table)
+    stored = df.sparkSession.read.options(**(properties or {})).jdbc(url, table)
+    return stored.count()

@@ -40,10 +40,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     one large row group is read by one task. Large tables scan as many
     partitions and are returned unchanged, without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target)
+    return df if scanned >= target else df.repartition(target)
 
 
 def read_stream_table(spark: SparkSession, warehouse: str, name: str,

@@ -83,17 +83,23 @@ def line_sales(logs: DataFrame, products: DataFrame,
 
 
 def denormalize(logs: DataFrame, products: DataFrame, customers: DataFrame,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                broadcast_customers: bool | None = None) -> DataFrame:
     """The activity table: each log with its product and customer rows.
 
     Inner joins on the integer product number and on the exact customer code;
     repeated dimension keys multiply rows. Thirteen columns in activity order,
     one ``product_id``. The fact table stays on the streamed side of both
-    joins.
+    joins. ``broadcast_customers`` passes on a size check the caller already
+    made.
     """
+    if broadcast_customers is None:
+        customer_side = bounded_broadcast(customers, max_broadcast_rows)
+    else:
+        customer_side = F.broadcast(customers) if broadcast_customers else customers
     joined = (logs
               .join(bounded_broadcast(products, max_broadcast_rows), "product_id")
-              .join(bounded_broadcast(customers, max_broadcast_rows), "customer_id"))
+              .join(customer_side, "customer_id"))
     return joined.select(*ACTIVITY_COLUMNS)
 
 

@@ -173,11 +173,16 @@ def approx_distinct_by(df: DataFrame, keys: list[str], value: str, rsd: float =
 def approx_distinct(df: DataFrame, value: str, rsd: float = 0.01,
                     exact_below: int = EXACT_BELOW) -> DataFrame:
     """One row, ``approx``: the distinct count of ``value``, exact when the
-    estimate is below ``exact_below`` (so zero stays zero)."""
-    estimate = df.agg(F.approx_count_distinct(value, rsd)).first()[0]
-    if estimate < exact_below:
-        return df.agg(F.count_distinct(value).cast("double").alias("approx"))
-    return df.agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx"))
+    estimate is below ``exact_below`` (so zero stays zero).
+
+    One lazy plan: when the estimate is large the exact branch filters to
+    nothing, and adaptive execution skips it once the estimate is known.
+    """
+    keyed = df.withColumn("_all", F.lit(0))
+    one = approx_distinct_by(keyed, ["_all"], value, rsd, exact_below).drop("_all")
+    # No rows at all: zero distinct values, still one output row.
+    empty = df.sparkSession.range(1).select(F.lit(0.0).alias("approx"))
+    return one.unionByName(empty).agg(F.max("approx").alias("approx"))
 
 
 def approx_unique_viewers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:

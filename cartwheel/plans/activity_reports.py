@@ -43,7 +43,8 @@ def activity_for(spark: SparkSession, warehouse: str, dims: list[str],
     """
     logs, products, customers = read_inputs(spark, warehouse)
     if joins.fits(customers, max_broadcast_rows):
-        return joins.denormalize(logs, products, customers, max_broadcast_rows)
+        return joins.denormalize(logs, products, customers, max_broadcast_rows,
+                                 broadcast_customers=True)
     return preaggregated_activity(logs, products, customers, dims, max_broadcast_rows)
 
 

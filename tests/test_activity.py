@@ -217,3 +217,10 @@ def test_activity_reports_bundle(spark, hand):
 def test_conform_wide_product_numbers(spark, hand):
     wide = {r[0]: r[3] for r in rows(act.conform_web_logs(spark, hand, width=None))}
     assert wide[12] == 7 and wide[1] == 1
+
+
+def test_approximate_viewers_zero_without_views(spark, hand):
+    from cartwheel.operators import reports
+    no_views = act.activity_table(spark, hand).where("action <> 'view'")
+    assert rows(reports.approx_unique_viewers(no_views)) == [(0.0,)]
+    assert rows(reports.approx_viewers_per_product(no_views)) == []

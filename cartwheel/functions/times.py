@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# File-name stamp used for archived batches.
-ARCHIVE_STAMP_FORMAT = "yyyyMMddHHmmss"
 
 
 def _col(c: Column | str) -> Column:

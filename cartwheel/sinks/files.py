@@ -32,11 +32,6 @@ def csv_field(v: Column) -> Column:
                                   F.lit('"'))).otherwise(v)
 
 
-def csv_line(values: list[Column]) -> Column:
-    """One CSV line from a list of values."""
-    return F.concat_ws(",", *[csv_field(v) for v in values])
-
-
 def csv_line_of_array(values: Column) -> Column:
     """One CSV line from an array of text values."""
     return F.array_join(F.transform(values, csv_field), ",")

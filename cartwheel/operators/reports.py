@@ -234,17 +234,24 @@ def customer_activity_summary(activity: DataFrame) -> DataFrame:
     )
 
 
+def _sales_added(df: DataFrame) -> Column:
+    """Product sales added by the activity rows a row stands for."""
+    if _weighted(df):
+        return F.col("_n") * F.col("product_sales")
+    return F.col("product_sales")
+
+
 def weighted_category_revenue(weighted: DataFrame) -> DataFrame:
     """``(category, revenue)``: every activity row adds its product's total
     sales to its category."""
-    return weighted.groupBy("category").agg(_money_sum("product_sales").alias("revenue"))
+    return weighted.groupBy("category").agg(_money_sum(_sales_added(weighted)).alias("revenue"))
 
 
 def weighted_customer_spending(weighted: DataFrame) -> DataFrame:
     """``(customer_id, first_name, last_name, total_spending)``: each of a
     customer's actions adds that product's total sales."""
     return (weighted.groupBy("customer_id", "first_name", "last_name")
-            .agg(_money_sum("product_sales").alias("total_spending")))
+            .agg(_money_sum(_sales_added(weighted)).alias("total_spending")))
 
 
 def product_sales_gap(sales_all: DataFrame, activity: DataFrame) -> DataFrame:

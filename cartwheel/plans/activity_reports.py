@@ -179,22 +179,28 @@ def top_customers_named(spark: SparkSession, warehouse: str, k: int = 10,
                          ["customer_id", "first_name", "last_name"], k)
 
 
-def _weighted(spark: SparkSession, warehouse: str) -> DataFrame:
-    logs, products, customers = read_inputs(spark, warehouse)
-    activity = joins.denormalize(logs, products, customers)
-    return joins.activity_with_product_sales(
-        activity, joins.product_sales_by_number(logs, products))
+def _with_product_sales(spark: SparkSession, warehouse: str, dims: list[str],
+                        max_broadcast_rows: int) -> DataFrame:
+    """Activity (row-level or pre-aggregated over ``dims``) with the total
+    sales of each row's product; products without a purchase drop out."""
+    logs, products, _ = read_inputs(spark, warehouse)
+    activity = activity_for(spark, warehouse, dims + ["product_id"], max_broadcast_rows)
+    return activity.join(joins.product_sales_by_number(logs, products), "product_id")
 
 
-def top_categories_weighted(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
+def top_categories_weighted(spark: SparkSession, warehouse: str, k: int = 1,
+                            max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Top category where every activity row adds its product's total sales."""
-    revenue = reports.weighted_category_revenue(_weighted(spark, warehouse))
-    return ranking.top_k(revenue, "revenue", ["category"], k)
+    weighted = _with_product_sales(spark, warehouse, ["category"], max_broadcast_rows)
+    return ranking.top_k(reports.weighted_category_revenue(weighted), "revenue", ["category"], k)
 
 
-def top_customers_weighted(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
+def top_customers_weighted(spark: SparkSession, warehouse: str, k: int = 10,
+                           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Top customers where each action adds that product's total sales."""
-    spending = reports.weighted_customer_spending(_weighted(spark, warehouse))
+    weighted = _with_product_sales(spark, warehouse, ["first_name", "last_name"],
+                                   max_broadcast_rows)
+    spending = reports.weighted_customer_spending(weighted)
     return ranking.top_k(spending, "total_spending",
                          ["customer_id", "first_name", "last_name"], k)
 

@@ -74,7 +74,8 @@ PREAGGREGATED = ["action_counts", "action_share", "total_sales", "revenue_by_pro
                  "revenue_by_category", "spend_by_customer", "top_products", "top_customers",
                  "top_categories", "top_customers_named", "distinct_viewers", "unique_customers",
                  "product_funnel", "category_funnel", "customer_activity_summary",
-                 "daily_activity_rollup", "product_sales_gap"]
+                 "daily_activity_rollup", "product_sales_gap", "top_categories_weighted",
+                 "top_customers_weighted"]
 
 
 @pytest.mark.parametrize("name", PREAGGREGATED)

@@ -225,3 +225,29 @@ def test_approximate_viewers_zero_without_views(spark, hand):
     no_views = act.activity_table(spark, hand).where("action <> 'view'")
     assert rows(reports.approx_unique_viewers(no_views)) == [(0.0,)]
     assert rows(reports.approx_viewers_per_product(no_views)) == []
+
+
+def test_hot_customer_gives_the_same_reports_on_both_paths(spark, tmp_path_factory):
+    # Made-up logs in which one customer holds a third of all rows, with a
+    # customer id loaded twice and some unknown customers.
+    import random
+    rnd = random.Random(3)
+    customers = [(f"CUST{i}", f"F{i}", f"L{i}", None, None) for i in range(1, 40)]
+    customers.append(("CUST2", "F2b", "L2b", None, None))
+    products = [(i, f"Product {i}", ["Books", "Toys", None][i % 3], D(f"{i}.50")) for i in range(1, 30)]
+    logs = []
+    for n in range(3000):
+        cust = "CUST1" if n % 3 == 0 else f"CUST{rnd.randint(1, 45)}"
+        action = rnd.choice(["view", "add_to_cart", "purchase", "Purchase"])
+        qty = rnd.choice([None, 1, 2, 5]) if action != "view" else None
+        logs.append((n, f"2023-08-{rnd.randint(1, 31):02d} 10:00:00", cust,
+                     f"PROD{rnd.randint(0, 31):03d}", action, qty))
+    folder = make_warehouse(spark, str(tmp_path_factory.mktemp("hot")),
+                            {"web_logs": logs, "products": products, "customers": customers})
+    for name in ["spend_by_customer", "revenue_by_category", "customer_activity_summary",
+                 "top_customers_named", "top_categories_weighted", "daily_activity_rollup"]:
+        job, query = CHECKED[name]
+        cols, want = duck_rows(query, folder)
+        for bound in (0, 300_000):
+            got = rows(job(spark, folder, max_broadcast_rows=bound))
+            assert same_rows(got, want), (name, bound, diff(got, want))

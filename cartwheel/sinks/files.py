@@ -96,3 +96,44 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100,
     df.write.mode("append").options(**options).jdbc(url, table)
     stored = df.sparkSession.read.options(**(properties or {})).jdbc(url, table)
     return stored.count()
+
+
+def write_json_array(df: DataFrame, path: str, rows_per_file: int = 1000) -> None:
+    """Write rows as JSON-array files of at most ``rows_per_file`` records,
+    null values keeping their keys.
+
+    Rows are cut into chunks inside their own partition (no global
+    numbering), each chunk is gathered into one array, and each array is
+    written as its own file.
+    """
+    cols = df.columns
+    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    chunked = df.select(F.spark_partition_id().alias("_part"), local.alias("_i"), *cols) \
+        .withColumn("_chunk", F.floor(F.col("_i") / rows_per_file))
+    arrays = (chunked.groupBy("_part", "_chunk")
+              .agg(F.array_sort(F.collect_list(F.struct("_i", F.struct(*cols).alias("r"))))
+                   .alias("_rows"))
+              .select(F.to_json(F.transform("_rows", lambda x: x["r"]),
+                                {"ignoreNullFields": "false"}).alias("value")))
+    arrays.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+
+
+def convert_to_csv(spark, paths: list[str], out_dir: str, schema=None) -> dict[str, str]:
+    """Rewrite each Parquet, JSON-array or CSV file as ``<out_dir>/<stem>.csv``
+    with a header, the stem being the file name before its first dot.
+
+    Two inputs with the same stem would overwrite each other, so that raises
+    ``ValueError`` before anything is written. Returns input -> output.
+    """
+    from cartwheel.sources.files import scan_by_extension
+
+    targets = {}
+    for p in paths:
+        stem = p.rstrip("/").rsplit("/", 1)[-1].split(".", 1)[0]
+        target = f"{out_dir.rstrip('/')}/{stem}.csv"
+        if target in targets.values():
+            raise ValueError(f"{p!r} and another input both convert to {target!r}")
+        targets[p] = target
+    for p, target in targets.items():
+        write_csv(scan_by_extension(spark, p, schema), target)
+    return targets

@@ -43,7 +43,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     otherwise. Every text field is quoted when needed with doubled quotes, so
     commas, quotes and apostrophes round-trip; times are written as
     ``yyyy-MM-dd HH:mm:ss``."""
-    out = df.coalesce(1) if single_file else df
+    # repartition, not coalesce: the rows are still computed in parallel and
+    # only the final write runs as one task.
+    out = df.repartition(1) if single_file else df
     (out.write.mode(mode).options(**CSV_TEXT_OPTIONS)
      .option("header", header)
      .csv(path))

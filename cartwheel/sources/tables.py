@@ -81,3 +81,20 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a whole database table over JDBC.
+
+    With ``partition_column`` (a numeric column) and its bounds the read is
+    split into ``num_partitions`` range queries that run in parallel instead
+    of one connection pulling every row.
+    """
+    if partition_column is None:
+        return spark.read.options(**(properties or {})).jdbc(url, table)
+    return spark.read.options(**(properties or {})).jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound,
+        upperBound=upper_bound, numPartitions=num_partitions)

@@ -251,3 +251,17 @@ def test_hot_customer_gives_the_same_reports_on_both_paths(spark, tmp_path_facto
         for bound in (0, 300_000):
             got = rows(job(spark, folder, max_broadcast_rows=bound))
             assert same_rows(got, want), (name, bound, diff(got, want))
+
+
+def test_activity_table_partitioned_by_date(spark, odd, scratch):
+    target = scratch + "/activity"
+    stored = act.build_activity_table(spark, odd, target, partition_by_date=True)
+    cols, want = duck_rows(sql.BUILD_ACTIVITY_TABLE_SQL, odd)
+    assert stored.columns == cols
+    assert same_rows(rows(stored), want)
+    import os
+    folders = [d for d in os.listdir(target) if d.startswith("event_date=")]
+    assert "event_date=2023-08-15" in folders
+    # a date filter reads one folder
+    one_day = spark.read.parquet(target).where("event_date = DATE'2023-08-15'")
+    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()

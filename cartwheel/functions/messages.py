@@ -50,9 +50,10 @@ def decode_log(body: Column | str) -> Column:
     return decode_variant(F.try_parse_json(_col(body)))
 
 
-def decode_variant(v: Column) -> Column:
-    """``decode_log`` on a body already parsed into a VARIANT (null when the
-    text was not JSON)."""
+def log_validity(v: Column) -> Column:
+    """Whether a parsed body (VARIANT, null when not JSON) is a valid log
+    record: an object with an integer log_id, an integer, null or absent
+    quantity and string, null or absent text fields."""
     log_id = F.try_variant_get(v, "$.log_id", "bigint")
     quantity = F.try_variant_get(v, "$.quantity", "int")
     q_type = json_type(v, "$.quantity")
@@ -63,17 +64,25 @@ def decode_variant(v: Column) -> Column:
     )
     for name in LOG_TEXT_FIELDS:
         valid = valid & _is_text_or_missing(v, f"$.{name}")
-    valid = F.coalesce(valid, F.lit(False))
+    return F.coalesce(valid, F.lit(False))
+
+
+def decode_variant(v: Column, valid: Column | None = None) -> Column:
+    """``decode_log`` on a body already parsed into a VARIANT (null when the
+    text was not JSON). Pass ``valid`` when ``log_validity`` has already been
+    computed as a column, so it is not evaluated once per field."""
+    if valid is None:
+        valid = log_validity(v)
     timestamp = F.try_variant_get(v, "$.timestamp", "string")
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, log_id).alias("log_id"),
+        F.when(valid, F.try_variant_get(v, "$.log_id", "bigint")).alias("log_id"),
         F.when(valid, timestamp).alias("timestamp"),
         F.when(valid, parse_event_time(timestamp)).alias("event_ts"),
         F.when(valid, F.try_variant_get(v, "$.customer_id", "string")).alias("customer_id"),
         F.when(valid, F.try_variant_get(v, "$.product_id", "string")).alias("product_id"),
         F.when(valid, F.try_variant_get(v, "$.action", "string")).alias("action"),
-        F.when(valid, quantity).alias("quantity"),
+        F.when(valid, F.try_variant_get(v, "$.quantity", "int")).alias("quantity"),
     )
 
 

@@ -14,6 +14,7 @@ from cartwheel.functions import (
     csv_fields, default_quantity, is_integer_text, is_plain_price,
     parse_event_time, parse_price, truncate_to_int,
 )
+from cartwheel.operators.selection import where_computed
 from cartwheel.sources import landed
 from cartwheel.sources.landed import UPLOAD_KEY
 
@@ -95,8 +96,9 @@ def parse_customer_records(records: DataFrame) -> DataFrame:
 def split_rejects(parsed: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``: accepted rows without bookkeeping columns,
     and rejects as ``(file_key, landed_at, record_no, target, reason, raw)``."""
-    accepted = parsed.where(F.col("reason").isNull()).drop("reason", "record_no", "raw_text")
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
+    accepted = where_computed(parsed, lambda row: row["reason"].isNull()) \
+        .drop("reason", "record_no", "raw_text")
+    rejected = where_computed(parsed, lambda row: row["reason"].isNotNull()).select(
         *UPLOAD_KEY, "record_no", F.lit(target).alias("target"), "reason",
         F.col("raw_text").alias("raw"))
     return accepted, rejected

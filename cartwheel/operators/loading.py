@@ -32,7 +32,7 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def _csv_values(fields: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
-    arr = csv_fields(F.col("raw"))
+    arr = F.col("_fields")
     values = {name: F.get(arr, i) for i, name in enumerate(fields)}
     return values, F.size(arr) < len(fields)
 
@@ -44,9 +44,11 @@ def _json_values(fields: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
 
 
 def _values(records: DataFrame, fields: tuple[str, ...]):
+    """``(records, values, too_few)``. CSV lines are split once into a
+    ``_fields`` column that every value then reads."""
     if "element" in records.columns:
-        return _json_values(fields)
-    return _csv_values(fields)
+        return (records, *_json_values(fields))
+    return (records.withColumn("_fields", csv_fields(F.col("raw"))), *_csv_values(fields))
 
 
 def parse_web_log_records(records: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def parse_web_log_records(records: DataFrame) -> DataFrame:
     empty or null quantity becomes 1; the time must be a valid
     ``yyyy-MM-dd HH:mm:ss`` text; other values are kept as they are.
     """
-    v, too_few = _values(records, WEB_LOG_FIELDS)
+    records, v, too_few = _values(records, WEB_LOG_FIELDS)
     log_id = truncate_to_int(v["log_id"], "bigint")
     quantity = default_quantity(v["quantity"])
     event_ts = parse_event_time(v["timestamp"])
@@ -72,7 +74,7 @@ def parse_web_log_records(records: DataFrame) -> DataFrame:
 def parse_product_records(records: DataFrame) -> DataFrame:
     """Product records to typed rows with ``reason``: integer product_id and
     a plain decimal price with at most two decimals."""
-    v, too_few = _values(records, PRODUCT_FIELDS)
+    records, v, too_few = _values(records, PRODUCT_FIELDS)
     product_id = F.when(is_integer_text(v["product_id"]),
                         F.trim(v["product_id"]).try_cast("int"))
     price = parse_price(v["price"])
@@ -86,7 +88,7 @@ def parse_product_records(records: DataFrame) -> DataFrame:
 
 def parse_customer_records(records: DataFrame) -> DataFrame:
     """Customer records: five text fields kept exactly as unquoted."""
-    v, too_few = _values(records, CUSTOMER_FIELDS)
+    records, v, too_few = _values(records, CUSTOMER_FIELDS)
     reason = _first_reason((too_few, "too_few_fields"))
     return records.select(*UPLOAD_KEY, "record_no", "raw_text",
                           *[v[name].alias(name) for name in CUSTOMER_FIELDS],

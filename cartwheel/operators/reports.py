@@ -13,7 +13,7 @@ so both give the same results.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import purchases_only, views_only
@@ -88,13 +88,14 @@ def action_share(activity: DataFrame) -> DataFrame:
     """``(action, n, pct)``: each action's percentage of all rows with an
     action, rounded half up to two decimals.
 
-    The window covers only the handful of aggregated action rows, never the
-    activity rows themselves.
+    The total is one aggregated row, broadcast to the per-action counts, so
+    no step gathers the action rows into one partition.
     """
     counts = action_counts(activity)
-    total = F.sum("n").over(Window.partitionBy())
-    exact = (F.col("n").cast("decimal(20,0)") * 100) / total.cast("decimal(20,0)")
-    return (counts.select("action", "n", F.round(exact, 2).cast("double").alias("pct"))
+    total = counts.agg(F.sum("n").cast("decimal(20,0)").alias("_total")).withColumn("_k", F.lit(0))
+    with_total = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
+    exact = (F.col("n").cast("decimal(20,0)") * 100) / F.col("_total")
+    return (with_total.select("action", "n", F.round(exact, 2).cast("double").alias("pct"))
             .orderBy(F.desc("n"), F.asc("action")))
 
 

@@ -315,7 +315,7 @@ def table_row_counts(spark: SparkSession, warehouse: str,
     """``(table_name, n)`` for each loaded table, as checked after loads."""
     out = None
     for name in tables:
-        part = reports.row_count(read_table(spark, warehouse, name)) \
+        part = reports.row_count(read_table(spark, warehouse, name, spread_rows=False)) \
             .select(F.lit(name).alias("table_name"), "n")
         out = part if out is None else out.unionByName(part)
     return out

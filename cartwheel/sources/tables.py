@@ -27,15 +27,18 @@ FACT_TABLES = {
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str,
-               schema: StructType | None = None) -> DataFrame:
+               schema: StructType | None = None, spread_rows: bool = True) -> DataFrame:
     """Read one warehouse table with its declared schema.
 
     Fact tables stored as a few large, unsplittable files are spread over
-    the cluster's task slots (see ``spread``).
+    the cluster's task slots (see ``spread``) unless ``spread_rows`` is off,
+    as for a plain count where the rows need no work.
     """
     schema = schema or TABLE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(warehouse, name))
-    return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
+    if spread_rows and name in FACT_TABLES:
+        return spread(df, FACT_TABLES[name])
+    return df
 
 
 def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:

@@ -120,15 +120,21 @@ def activity_with_product_sales(spark: SparkSession, warehouse: str) -> DataFram
 
 # -- reports -------------------------------------------------------------------
 
-def action_counts(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def action_counts(spark: SparkSession, warehouse: str,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Activity rows per exact action text, most frequent first."""
     return reports.action_counts(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def action_share(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def action_share(spark: SparkSession, warehouse: str,
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Each action's percentage of the activity rows with an action."""
     return reports.action_share(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def total_sales(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def total_sales(spark: SparkSession, warehouse: str,
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The sum of all purchase amounts in the activity table."""
     return reports.total_sales(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
@@ -138,20 +144,29 @@ def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.product_sales(logs, products, joins.line_sales(logs, products))
 
 
-def revenue_by_product(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return reports.revenue_by_product(activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
+def revenue_by_product(spark: SparkSession, warehouse: str,
+                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Purchase revenue per product number, ascending by product."""
+    return reports.revenue_by_product(
+        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
 
 
-def revenue_by_category(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return reports.revenue_by_category(activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
+def revenue_by_category(spark: SparkSession, warehouse: str,
+                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Purchase revenue per category text, ascending, null first."""
+    return reports.revenue_by_category(
+        activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
 
 
-def spend_by_customer(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def spend_by_customer(spark: SparkSession, warehouse: str,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Purchase amount per customer code."""
     return reports.spend_by_customer(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
 def top_products(spark: SparkSession, warehouse: str, k: int = 1,
                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The ``k`` products with the highest revenue."""
     by_product = reports.revenue_by_product(
         activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
     return ranking.top_k(by_product, "total_sale", ["product_id"], k)
@@ -159,12 +174,14 @@ def top_products(spark: SparkSession, warehouse: str, k: int = 1,
 
 def top_customers(spark: SparkSession, warehouse: str, k: int = 10,
                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The ``k`` customers who spent the most."""
     spend = reports.spend_by_customer(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
     return ranking.top_k(spend, "total_purchase", ["customer_id"], k)
 
 
 def top_categories(spark: SparkSession, warehouse: str, k: int = 1,
                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The ``k`` categories with the highest revenue."""
     activity = activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows)
     by_category = reports.revenue_by_category(activity) \
         .withColumnRenamed("total_sale_by_category", "revenue")
@@ -173,6 +190,7 @@ def top_categories(spark: SparkSession, warehouse: str, k: int = 1,
 
 def top_customers_named(spark: SparkSession, warehouse: str, k: int = 10,
                         max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The ``k`` biggest spenders with their names."""
     spend = reports.spend_by_named_customer(
         activity_for(spark, warehouse, ["action", "first_name", "last_name"], max_broadcast_rows))
     return ranking.top_k(spend, "total_spending",
@@ -205,34 +223,51 @@ def top_customers_weighted(spark: SparkSession, warehouse: str, k: int = 10,
                          ["customer_id", "first_name", "last_name"], k)
 
 
-def distinct_viewers(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def distinct_viewers(spark: SparkSession, warehouse: str,
+                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Customer codes with at least one matched view."""
     return reports.distinct_viewers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def unique_customers(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def unique_customers(spark: SparkSession, warehouse: str,
+                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The number of distinct customers with a matched view."""
     return reports.unique_customers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def approx_unique_viewers(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return reports.approx_unique_viewers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+def approx_unique_viewers(spark: SparkSession, warehouse: str,
+                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Estimated distinct viewers (exact when the estimate is small)."""
+    return reports.approx_unique_viewers(
+        activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
-def approx_viewers_per_product(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def approx_viewers_per_product(spark: SparkSession, warehouse: str,
+                               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Estimated distinct viewers per viewed product."""
     return reports.approx_viewers_per_product(
         activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
 
 
-def product_funnel(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return reports.product_funnel(activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
+def product_funnel(spark: SparkSession, warehouse: str,
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Views, cart additions, purchases, units and revenue per product."""
+    return reports.product_funnel(
+        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
 
 
-def category_funnel(spark: SparkSession, warehouse: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return reports.category_funnel(activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
+def category_funnel(spark: SparkSession, warehouse: str,
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Views, cart additions, purchases, units and revenue per category."""
+    return reports.category_funnel(
+        activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
 
 
 def customer_activity_summary(spark: SparkSession, warehouse: str,
                               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    return reports.customer_activity_summary(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    """Actions by kind, spend and first and last event per customer."""
+    return reports.customer_activity_summary(
+        activity_for(spark, warehouse, ["action"], max_broadcast_rows))
 
 
 def daily_activity_rollup(spark: SparkSession, warehouse: str,
@@ -290,19 +325,23 @@ def activity_reports(spark: SparkSession, warehouse: str, activity_path: str | N
 # -- data quality -----------------------------------------------------------------
 
 def unmatched_log_keys(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Logs and purchases by whether their product and customer are known."""
     return quality.unmatched_log_keys(*read_inputs(spark, warehouse))
 
 
 def shared_log_ids(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Log ids on more than one row, with their number of distinct rows."""
     return quality.shared_log_ids(read_table(spark, warehouse, "web_logs"))
 
 
 def repeated_dimension_keys(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Product and customer keys loaded more than once."""
     return quality.repeated_dimension_keys(read_table(spark, warehouse, "products"),
                                            read_table(spark, warehouse, "customers"))
 
 
 def product_code_values(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How each raw product code converts to a product number and back."""
     return quality.product_code_values(read_table(spark, warehouse, "web_logs"))
 
 

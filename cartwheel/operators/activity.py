@@ -33,13 +33,15 @@ def preaggregated_activity(logs: DataFrame, products: DataFrame, customers: Data
     quantity x price), ``_first`` and ``_last`` (event time range).
 
     ``dims`` may name log columns (``action``, ``product_id``), catalog
-    columns (``category``, ``product_name``, ``price``), customer columns
-    and ``event_date`` (the date of the event time).
+    columns (``category``, ``product_name``, ``price``), customer columns,
+    ``event_date`` and ``event_hour`` (the date and hour of the event time).
     """
     customer_dims = [d for d in dims if d in CUSTOMER_ATTRIBUTES]
     row_dims = [d for d in dims if d not in CUSTOMER_ATTRIBUTES and d != "customer_id"]
     if "event_date" in row_dims:
         logs = logs.withColumn("event_date", F.to_date("event_ts"))
+    if "event_hour" in row_dims:
+        logs = logs.withColumn("event_hour", F.hour("event_ts"))
     priced = logs.join(bounded_broadcast(products, max_broadcast_rows), "product_id")
     partial = priced.groupBy("customer_id", *row_dims).agg(
         F.count(F.lit(1)).alias("_n"),

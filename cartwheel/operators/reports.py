@@ -282,3 +282,13 @@ def daily_activity(activity: DataFrame) -> DataFrame:
         F.count_distinct(F.when(action == "view", F.col("customer_id"))).alias("visitors"),
         amount_sum(activity, purchase).alias("revenue"),
     )
+
+
+def hourly_action_mix(activity: DataFrame) -> DataFrame:
+    """``(event_hour, action, n)``: activity rows per hour of the day (0-23)
+    and exact action text, for rows with a valid time and an action."""
+    if "event_hour" not in activity.columns:
+        activity = activity.withColumn("event_hour", F.hour("event_ts"))
+    return (activity.where(F.col("event_hour").isNotNull() & F.col("action").isNotNull())
+            .groupBy("event_hour", "action").agg(rows_of(activity).alias("n"))
+            .orderBy("event_hour", F.desc("n"), "action"))

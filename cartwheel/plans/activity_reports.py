@@ -277,6 +277,14 @@ def daily_activity_rollup(spark: SparkSession, warehouse: str,
         activity_for(spark, warehouse, ["action", "event_date"], max_broadcast_rows))
 
 
+def hourly_action_mix(spark: SparkSession, warehouse: str,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Activity rows per hour of the day and action: when visitors browse
+    and when they buy."""
+    return reports.hourly_action_mix(
+        activity_for(spark, warehouse, ["action", "event_hour"], max_broadcast_rows))
+
+
 def product_sales_gap(spark: SparkSession, warehouse: str,
                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Per product number: sales before and after the customer join."""

@@ -249,3 +249,8 @@ SELECT CAST(event_ts AS DATE) AS event_date, COUNT(*) AS actions,
        COUNT(DISTINCT customer_id) FILTER (WHERE action = 'view') AS visitors,
        CAST(SUM(quantity * price) FILTER (WHERE action = 'purchase') AS DECIMAL(38,2)) AS revenue
 FROM activity GROUP BY 1""")
+
+HOURLY_ACTION_MIX_SQL = with_activity("""
+SELECT CAST(hour(event_ts) AS INTEGER) AS event_hour, action, COUNT(*) AS n
+FROM activity WHERE event_ts IS NOT NULL AND action IS NOT NULL
+GROUP BY 1, 2 ORDER BY event_hour, n DESC, action""")

@@ -48,6 +48,7 @@ CHECKED = {
     "shared_log_ids": (act.shared_log_ids, sql.SHARED_LOG_IDS_SQL),
     "repeated_dimension_keys": (act.repeated_dimension_keys, sql.REPEATED_DIMENSION_KEYS_SQL),
     "daily_activity_rollup": (act.daily_activity_rollup, sql.DAILY_ACTIVITY_ROLLUP_SQL),
+    "hourly_action_mix": (act.hourly_action_mix, sql.HOURLY_ACTION_MIX_SQL),
 }
 
 
@@ -74,7 +75,8 @@ PREAGGREGATED = ["action_counts", "action_share", "total_sales", "revenue_by_pro
                  "revenue_by_category", "spend_by_customer", "top_products", "top_customers",
                  "top_categories", "top_customers_named", "distinct_viewers", "unique_customers",
                  "product_funnel", "category_funnel", "customer_activity_summary",
-                 "daily_activity_rollup", "product_sales_gap", "top_categories_weighted",
+                 "daily_activity_rollup", "hourly_action_mix", "product_sales_gap",
+                 "top_categories_weighted",
                  "top_customers_weighted"]
 
 

@@ -35,11 +35,12 @@ def ingest_batch(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ups = landed.uploads(batch)
-        earlier = [b for b in batch_ids(spark, f"{out}/ledger") if b != batch_id]
-        if earlier:
-            seen = spark.read.parquet(*[f"{out}/ledger/batch_id={b}" for b in earlier]) \
-                .select(*landed.UPLOAD_KEY)
-            ups = ups.join(bounded_broadcast(seen), landed.UPLOAD_KEY, "left_anti")
+        if any(b != batch_id for b in batch_ids(spark, f"{out}/ledger")):
+            # Uploads recorded by earlier micro-batches; a replay of this one
+            # ignores its own partial ledger (partition pruned on batch_id).
+            ledger = spark.read.parquet(f"{out}/ledger")
+            seen = ledger.where(F.col("batch_id") != batch_id).select(*landed.UPLOAD_KEY)
+            ups = ups.join(bounded_broadcast(seen, rows_of=ledger), landed.UPLOAD_KEY, "left_anti")
         routed = landed.with_route(ups)
         routed = routed.withColumn("target", ingest_target(routed)).persist()
         try:

@@ -14,9 +14,10 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 2_000_000
 
 _GAP = re.compile(r"\s\s")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,9 +36,9 @@ class WordwiseEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.remembered = remembered
-        self.heads: dict[str, bytes] = {"": b""}  # words at the start of a line
-        self.tails: dict[str, bytes] = {}  # words after a space
+        self.ids: dict[str, bytes] = {}
         self.line_end = self.whole(["\n"])[0]
+        self.line_end_id = np.frombuffer(self.line_end, "<u4")[0]
         self.comma_stop = dict(zip(",.", self.whole([",", "."]), strict=True))
 
     def whole(self, texts: list[str]) -> list[bytes]:
@@ -45,67 +46,52 @@ class WordwiseEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def learn(self, words: set[str]) -> None:
-        """Look up words that follow a space: joined by line ends, since a line
-        end is a token of its own there."""
-        stems = {w: w[:-1] for w in words if w[-1:] in self.comma_stop and w[:-1].isalpha()}
-        plain = [w for w in (words - stems.keys()) | set(stems.values())
-                 if w not in self.tails and w and not re.search(r"\s", w)]
+        """Add the ids of new words. Those at the start of a line are marked by a
+        line end; the others follow a space and go through the library joined by
+        line ends, which are tokens of their own there."""
+        marks = self.comma_stop
+        heads = [w for w in words if w[:1] == "\n"]
+        words = words.difference(heads)
+        stems = {w: w[:-1] for w in words if w[-1:] in marks and w[:-1].isalpha()}
+        plain = list((words - stems.keys()) | {w for w in stems.values() if w not in self.ids})
         for k in range(0, len(plain), 2000):
             some = plain[k:k + 2000]
-            ids = np.frombuffer(self.whole(["".join(f" {w}\n" for w in some)])[0], "<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")[0])
-            if len(cuts) != len(some):  # a word holds the id of a line end itself
-                self.tails.update(zip(some, self.whole([f" {w}" for w in some]), strict=True))
+            joined = "".join([f" {w}\n" for w in some])
+            ids = np.frombuffer(self.whole([joined])[0], "<u4")
+            cuts = np.flatnonzero(ids == self.line_end_id).tolist()
+            if _OTHER_SPACE.search(joined) or "" in some or len(cuts) != len(some):
+                self.ids.update(zip(some, self.whole([f" {w}" for w in some]), strict=True))
                 continue
-            raw, start = ids.tobytes(), 0
-            for w, cut in zip(some, cuts.tolist(), strict=True):
-                self.tails[w] = raw[4 * start:4 * cut]
-                start = cut + 1
-        for w, stem in stems.items():
-            self.tails[w] = self.tails[stem] + self.comma_stop[w[-1]]
-        rest = [w for w in words if w not in self.tails]
-        self.tails.update(zip(rest, self.whole([f" {w}" for w in rest]), strict=True))
+            raw = ids.tobytes()
+            self.ids.update(zip(some, [raw[4 * a:4 * b] for a, b in zip([0, *(x + 1 for x in cuts)], cuts)], strict=True))
+        self.ids.update([(w, self.ids[stem] + marks[w[-1]]) for w, stem in stems.items()])
+        self.ids.update(zip(heads, self.whole([w[1:] for w in heads]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.tails) > self.remembered:
-            self.tails.clear()
-        if len(self.heads) > self.remembered:
-            self.heads = {"": b""}
-        lines: list[list[str]] = []
-        unknown: set[str] = set()
-        starts: set[str] = set()
-        known, begun = self.tails.get, self.heads
+        if len(self.ids) > self.remembered:
+            self.ids.clear()
+        known, unknown = self.ids.get, set()
+        found: list[list[bytes | list[str]]] = []
         odd = [k for k, text in enumerate(texts) if _GAP.search(text)]
-        aside = set(odd)
+        whole = dict(zip(odd, self.whole([texts[k] for k in odd]), strict=True))
         for k, text in enumerate(texts):
-            for line in [] if k in aside else text.split("\n"):
+            found.append(lines := [])
+            if k in whole:
+                lines.append(whole[k])
+                continue
+            for line in text.split("\n"):
                 words = line.split(" ")
-                lines.append(words)
-                if words[0] not in begun:
-                    starts.add(words[0])
-                ids = list(map(known, words[1:]))
+                words[0] = "\n" + words[0]
+                ids = list(map(known, words))
                 if None in ids:
-                    unknown.update(w for w, x in zip(words[1:], ids, strict=True) if x is None)
-        if unknown:
-            self.learn(unknown)
-        if starts:
-            new = list(starts)
-            self.heads.update(zip(new, self.whole(new), strict=True))
-        out, at = [], 0
-        whole = dict(zip(odd, self.whole([texts[k] for k in odd]), strict=True)) if odd else {}
-        for k, text in enumerate(texts):
-            if k in aside:
-                out.append(whole[k])
-                continue
-            parts: list[bytes] = []
-            for words in lines[at:at + text.count("\n") + 1]:
-                parts.append(self.heads[words[0]])
-                parts.extend(map(self.tails.__getitem__, words[1:]))
-                parts.append(self.line_end)
-                at += 1
-            parts.pop()
-            out.append(b"".join(parts))
-        return out
+                    unknown.update([w for w, x in zip(words, ids) if x is None])
+                    lines.append(words)
+                else:
+                    lines.append(b"".join(ids))
+        self.learn(unknown)
+        known = self.ids.__getitem__
+        return [self.line_end.join([x if isinstance(x, bytes) else b"".join(map(known, x)) for x in lines])
+                for lines in found]
 
 
 @lru_cache(maxsize=1)

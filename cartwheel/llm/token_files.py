@@ -33,19 +33,25 @@ ROW_IDS = 1 << 17
 
 def to_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simple-8b words of unsigned ids, and the word at which each block starts."""
-    ids = ids.astype(np.uint64)
     n = len(ids)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int32)
     choice = np.full(n, 14, np.int8)
-    choice[ids >> np.uint64(60) > 0] = 0
-    left = np.minimum(BLOCK - np.arange(n) % BLOCK, n - np.arange(n))
+    if ids.itemsize == 8:
+        choice[ids >> np.uint64(60) > 0] = 0
     at = np.flatnonzero(choice)
+    left = np.minimum(BLOCK - at % BLOCK, n - at)
+    largest, seen = ids[at], 1  # of as many ids from each place
     for selector in range(13, 0, -1):  # a place that can't start 3 ids can't start 4 narrower ones
-        count, width = int(COUNTS[selector]), np.uint64(WIDTHS[selector])
-        wide = np.concatenate([[0], np.cumsum(ids >> width > 0)])
-        at = at[left[at] >= count]
-        at = at[wide[at + count] == wide[at]]
+        count, width = int(COUNTS[selector]), int(WIDTHS[selector])
+        fits = left >= count
+        at, left, largest = at[fits], left[fits], largest[fits]
+        for k in range(seen, count):
+            np.maximum(largest, ids[at + k], out=largest)
+        seen = count
+        fits = largest < ids.dtype.type(1 << width) if width < 8 * ids.itemsize else np.ones(len(at), bool)
+        if not fits.all():
+            at, left, largest = at[fits], left[fits], largest[fits]
         if not len(at):
             break
         choice[at] = selector
@@ -64,7 +70,7 @@ def to_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             continue
         value = np.full(int(here.sum()), selector, np.uint64)
         for k in range(int(COUNTS[selector])):
-            value |= ids[first[here] + k] << np.uint64(4 + k * int(WIDTHS[selector]))
+            value |= ids[first[here] + k].astype(np.uint64) << np.uint64(4 + k * int(WIDTHS[selector]))
         words[place[here]] = value
     return words, place[np.searchsorted(first, np.arange(0, n, BLOCK))].astype(np.int32)
 

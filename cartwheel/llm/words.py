@@ -48,30 +48,49 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_hashes(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all white-space separated words of the texts, in order, and
-    for each text the index of its first word (with the total at the end).
-
-    ``lower`` makes A-Z equal to a-z."""
-    data, at = text_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    inside = np.ones(256, bool)
-    inside[list(WHITE_SPACE)] = False
-    inside = inside[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = at[:-1][at[:-1] < len(data)]
-    first[heads] = inside[heads]
-    starts = np.flatnonzero(first)
-    last = inside.copy()
-    last[:-1] &= ~inside[1:] | first[1:]
-    ends = np.flatnonzero(last) + 1
-    up, down = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(lower)[data] * up[:len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.searchsorted(starts, at)
+class Words:
+    """The words of all texts of a column, in order.
+
+    ``first`` has, for each text, the index of its first word, with the total at the end.
+    ``lower`` makes A-Z equal to a-z; ``letters`` cuts at all ASCII characters but letters
+    instead of at white space."""
+
+    def __init__(self, texts: pa.Array, lower: bool = False, letters: bool = False):
+        data, at = text_bytes(texts)
+        self.data = data
+        inside = np.ones(256, bool)
+        inside[list(WHITE_SPACE)] = False
+        if letters:
+            inside[:128] = [chr(k).isalpha() for k in range(128)]
+        inside = inside[data]
+        starting = inside.copy()
+        starting[1:] &= ~inside[:-1]
+        heads = at[:-1][at[:-1] < len(data)]
+        starting[heads] = inside[heads]
+        ending = inside.copy()
+        ending[:-1] &= ~inside[1:] | starting[1:]
+        self.starts = np.flatnonzero(starting)
+        self.ends = np.flatnonzero(ending) + 1
+        self.first = np.searchsorted(self.starts, at)
+        up, self._down = _power_tables(len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_byte_values(lower)[data] * up[:len(data)], out=self._sums[1:])
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def hashes(self) -> np.ndarray:
+        return mixed((self._sums[self.ends] - self._sums[self.starts]) * self._down[self.starts])
+
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first ``size`` bytes of the words that have so many, and which these are."""
+        long = np.flatnonzero(self.ends - self.starts >= size)
+        starts = self.starts[long]
+        return mixed((self._sums[starts + size] - self._sums[starts]) * self._down[starts]), long
+
+    def texts(self) -> np.ndarray:
+        """For each word, the text that it stands in."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
 def rolling(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -38,14 +38,14 @@ def components(links: DataFrame) -> DataFrame:
 def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of all similar pairs that share a bucket: ``id`` and ``component``.
 
-    ``buckets`` has rows (bucket, id); ``similar`` keeps the pairs (a, b), a < b, that are
+    ``buckets`` has distinct rows (bucket, id); ``similar`` keeps the pairs (a, b), a < b, that are
     links. A group of many alike would have a great many pairs, but a link matters only
     between different components. So each round compares a bucket's members with one of
     them, another each time, and leaves buckets that have become one component. Once the
     open pairs are no more than the members, all of them are compared, which makes the
     result exact. Ids without a link are left out."""
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi")
-    members = stored(buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = stored(buckets.join(shared, "bucket"), "buckets")
     total = members.count()
     links, labels = None, None
     for turn in range(PIVOT_ROUNDS + 1):

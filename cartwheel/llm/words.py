@@ -19,6 +19,10 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
+#: All ASCII characters but letters.
+NO_LETTERS = bytes(k for k in range(128) if not chr(k).isalpha())
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = (h ^ (h >> np.uint64(32))) * _MIX
@@ -52,16 +56,13 @@ class Words:
     """The words of all texts of a column, in order.
 
     ``first`` has, for each text, the index of its first word, with the total at the end.
-    ``lower`` makes A-Z equal to a-z; ``letters`` cuts at all ASCII characters but letters
-    instead of at white space."""
+    ``lower`` makes A-Z equal to a-z; ``between`` are the characters between words."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False, letters: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: bytes = WHITE_SPACE):
         data, at = text_bytes(texts)
         self.data = data
         inside = np.ones(256, bool)
-        inside[list(WHITE_SPACE)] = False
-        if letters:
-            inside[:128] = [chr(k).isalpha() for k in range(128)]
+        inside[list(between)] = False
         inside = inside[data]
         starting = inside.copy()
         starting[1:] &= ~inside[:-1]

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
 
 #: Rounds that compare a bucket's members with one of them before all open pairs are compared.
-PIVOT_ROUNDS = 6
+PIVOT_ROUNDS = 3
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def components(links: DataFrame) -> DataFrame:
     return labels if labels is not None else links.select(F.col("a").alias("id"), F.col("b").alias("component")).limit(0)
 
 
-def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints: DataFrame | None = None,
+           possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of all similar pairs that share a bucket: ``id`` and ``component``.
 
     ``buckets`` has distinct rows (bucket, id); ``similar`` keeps the pairs (a, b), a < b, that are
@@ -43,7 +44,10 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> Dat
     between different components. So each round compares a bucket's members with one of
     them, another each time, and leaves buckets that have become one component. Once the
     open pairs are no more than the members, all of them are compared, which makes the
-    result exact. Ids without a link are left out."""
+    result exact. Ids without a link are left out.
+
+    ``hints`` has a small ``hint`` for each id, and ``possible`` tells from two hints whether
+    their pair can be a link at all; other pairs are never made."""
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "buckets")
     total = members.count()
@@ -61,14 +65,20 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> Dat
             break
         last = todo <= total or turn == PIVOT_ROUNDS
         if last:
-            own = stored(known.join(groups.select("bucket"), "bucket"), "open-members")
+            own = known.join(groups.select("bucket"), "bucket")
+            own = stored(own if hints is None else own.join(hints, "id"), "open-members")
             one, other = own.alias("p"), own.alias("q")
-            pairs = one.join(other, (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.id") < F.col("q.id"))
-                             & (F.col("p.component") != F.col("q.component"))).select(
-                F.col("p.id").alias("a"), F.col("q.id").alias("b"))
+            open_pair = ((F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.id") < F.col("q.id"))
+                         & (F.col("p.component") != F.col("q.component")))
+            if hints is not None:
+                open_pair &= possible(F.col("p.hint"), F.col("q.hint"))
+            pairs = one.join(other, open_pair).select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
         else:
             pairs = known.join(groups, "bucket").where("component != pivot.component").select(
-                F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
+                F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
+            if hints is not None:
+                one, other = (hints.select(F.col("id").alias(x), F.col("hint").alias(f"{x}_hint")) for x in "ab")
+                pairs = pairs.join(one, "a").join(other, "b").where(possible(F.col("a_hint"), F.col("b_hint"))).select("a", "b")
         found = stored(similar(pairs.distinct()).select("a", "b"), "similar")
         links = found if links is None else links.union(found)
         labels = components(links)

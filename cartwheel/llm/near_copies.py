@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored, text_or_empty, text_slices
@@ -30,6 +30,10 @@ BANDS, ROWS = 32, 5
 SIMILAR = 75
 
 
+#: Coordinates in which the digests of links can differ.
+MOST_DIFFERENT = 56
+
+
 def shingles(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes. A text of fewer words has
     one, of all its words; one without words has none."""
@@ -75,6 +79,22 @@ def bands(rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def digests(rows: np.ndarray) -> np.ndarray:
+    """Two bits of each coordinate, in as many 64-bit words as they fill: first all the one
+    bits, then all the other ones."""
+    bits = np.stack([rows & np.uint64(1), rows >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
+    bits = np.pad(bits, ((0, 0), (0, 0), (0, -rows.shape[1] % 64)))
+    return np.packbits(bits.reshape(len(rows), -1), axis=1).view(np.uint64)
+
+
+def may_be_similar(one: Column, other: Column) -> Column:
+    """Whether two digests differ in few enough coordinates. Sets that overlap by 0.75 differ
+    in 30 of 160 on average, and in more than ``MOST_DIFFERENT`` once in some millions."""
+    words = -(-BANDS * ROWS // 64)
+    different = [one[k].bitwiseXOR(other[k]).bitwiseOR(one[k + words].bitwiseXOR(other[k + words])) for k in range(words)]
+    return sum((F.bit_count(x) for x in different[1:]), F.bit_count(different[0])) <= MOST_DIFFERENT
+
+
 def _nested(values: np.ndarray, width: int) -> pa.Array:
     offsets = np.arange(0, values.size + 1, width, dtype=np.int32) if width else np.zeros(1, np.int32)
     return pa.ListArray.from_arrays(offsets, values.reshape(-1).view(np.int64))
@@ -84,13 +104,14 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingles(batch.column(1))
         full = [k for k, x in enumerate(sets) if len(x)]
-        found = np.zeros((len(sets), BANDS), np.uint64)
+        found, short = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), 2 * -(-BANDS * ROWS // 64)), np.uint64)
         if full:
-            found[full] = bands(sketches([sets[k] for k in full]))
+            rows = sketches([sets[k] for k in full])
+            found[full], short[full] = bands(rows), digests(rows)
         content = np.array([np.bitwise_xor.reduce(mixed(x)) if len(x) else 0 for x in sets], np.uint64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(content.view(np.int64)),
-             _nested(found, BANDS)], names=["doc_id", "n_shingles", "content", "bands"])
+             _nested(found, BANDS), _nested(short, short.shape[1])], names=["doc_id", "n_shingles", "content", "bands", "hint"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +128,13 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ``component_id`` (the smallest id reachable) and ``kept`` (true for that document).
 
     Documents with equal shingle sets count once in the search. Null, empty and blank texts
-    link with nothing. Ids are whole numbers; rows that share one are one document with
-    several texts, linked with each other; a row with a null id stands alone. Other columns
+    link with nothing. Ids are whole numbers; rows that share one are linked, and links are
+    sought from one of their texts; a row with a null id stands alone. Other columns
     are ignored."""
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    found = stored(rows.mapInArrow(_sketched, "doc_id long, n_shingles long, content long, bands array<long>"), "sketches")
+    found = stored(rows.mapInArrow(_sketched, "doc_id long, n_shingles long, content long, bands array<long>, hint array<long>"), "sketches")
     sets = found.where("n_shingles > 0 and doc_id is not null").groupBy("content", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("hint").alias("hint"))
     sets = stored(sets, "shingle-sets")
     buckets = sets.select(F.explode("bands").alias("bucket"), "id")
 
@@ -129,7 +150,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 .withColumn("shared", F.size(F.array_intersect("a_set", "b_set"))))
         return near.where(100 * F.col("shared") >= SIMILAR * (size - F.col("shared"))).select("a", "b")
 
-    groups = linked(buckets, similar)
+    groups = linked(buckets, similar, sets.groupBy("id").agg(F.first("hint").alias("hint")), may_be_similar)
     named = sets.join(groups, "id", "left").select(
         "content", "n_shingles", F.coalesce("component", "id").alias("component"))
     named = named.withColumnsRenamed({"content": "c", "n_shingles": "n"})

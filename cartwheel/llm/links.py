@@ -43,7 +43,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
     links. A group of many alike would have a great many pairs, but a link matters only
     between different components. So each round compares a bucket's members with one of
     them, another each time, and leaves buckets that have become one component. Once the
-    open pairs are no more than the members, all of them are compared, which makes the
+    open pairs are no more than eight for each member, all of them are compared, which makes the
     result exact. Ids without a link are left out.
 
     ``hints`` has a small ``hint`` for each id, and ``possible`` tells from two hints whether
@@ -63,7 +63,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
         todo = groups.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
         if not todo:
             break
-        last = todo <= total or turn == PIVOT_ROUNDS
+        last = todo <= 8 * total or turn == PIVOT_ROUNDS
         if last:
             own = known.join(groups.select("bucket"), "bucket")
             own = stored(own if hints is None else own.join(hints, "id"), "open-members")

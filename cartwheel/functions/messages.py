@@ -37,6 +37,18 @@ def _is_text_or_missing(v: Column, path: str) -> Column:
     return t.isNull() | t.isin("STRING", "VOID")
 
 
+def whole_json(text: Column | str) -> Column:
+    """The one JSON value that a text holds, as a VARIANT; null for anything else.
+
+    The parser ignores what follows the first value. So the text is parsed as
+    the first of two array elements: a second value or trailing junk then
+    breaks the array or makes it longer."""
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(",0]")))
+    elements = F.try_variant_get(pair, "$", "array<variant>")
+    # Filtering a one-element array names the elements once, so they are parsed once.
+    return F.get(F.get(F.filter(F.array(elements), lambda e: F.size(e) == 2), 0), 0)
+
+
 def decode_log(body: Column | str) -> Column:
     """Decode one message body into a struct of the six log fields.
 
@@ -47,7 +59,7 @@ def decode_log(body: Column | str) -> Column:
     whose four text fields are strings, null or absent. Other keys are
     ignored. Fields of invalid bodies are null.
     """
-    return decode_variant(F.try_parse_json(_col(body)))
+    return decode_variant(whole_json(body))
 
 
 def log_validity(v: Column) -> Column:
@@ -88,7 +100,7 @@ def decode_variant(v: Column, valid: Column | None = None) -> Column:
 
 # Characters that need no escaping in a JSON string: printable ASCII except
 # the double quote and the backslash.
-_PLAIN_ASCII = r'^[\x20-\x21\x23-\x5B\x5D-\x7E]*$'
+_PLAIN_ASCII = r'^[\x20-\x21\x23-\x5B\x5D-\x7E]*\z'
 _SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r",
                   "\t": "\\t", "\b": "\\b", "\f": "\\f"}
 

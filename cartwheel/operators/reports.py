@@ -151,50 +151,25 @@ def unique_customers(activity: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"))
 
 
-# Below this many distinct values a sketch can be off by a whole hash
-# collision (10 values estimated as 9), while an exact count is cheap because
-# the group is small; above it the HyperLogLog++ estimate is used.
-EXACT_BELOW = 1000
-
-
-def approx_distinct_by(df: DataFrame, keys: list[str], value: str, rsd: float = 0.01,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``(*keys, approx)``: distinct ``value`` count per group, a HyperLogLog++
-    estimate for large groups and an exact count for groups whose estimate is
-    below ``exact_below``. Each large group costs one fixed-size sketch per
-    partition instead of a shuffle of its distinct values."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx")))
-
-
-def approx_distinct(df: DataFrame, value: str, rsd: float = 0.01,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """One row, ``approx``: the distinct count of ``value``, exact when the
-    estimate is below ``exact_below`` (so zero stays zero).
-
-    One lazy plan: when the estimate is large the exact branch filters to
-    nothing, and adaptive execution skips it once the estimate is known.
-    """
-    keyed = df.withColumn("_all", F.lit(0))
-    one = approx_distinct_by(keyed, ["_all"], value, rsd, exact_below).drop("_all")
-    # No rows at all: zero distinct values, still one output row.
-    empty = df.sparkSession.range(1).select(F.lit(0.0).alias("approx"))
-    return one.unionByName(empty).agg(F.max("approx").alias("approx"))
+# Nominal entries of a theta sketch as a power of two: counts are exact up to
+# about 16,000 distinct values and within 1% or so beyond.
+SKETCH_SIZE = 14
+
+
+def _estimate(value: str) -> Column:
+    sketch = F.theta_sketch_agg(value, SKETCH_SIZE)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx")
 
 
-def approx_unique_viewers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_viewers(activity: DataFrame) -> DataFrame:
     """One row, ``viewers_approx``: the estimated number of distinct viewers."""
-    return approx_distinct(views_only(activity), "customer_id", rsd) \
+    return views_only(activity).agg(_estimate("customer_id")) \
         .withColumnRenamed("approx", "viewers_approx")
 
 
-def approx_viewers_per_product(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_viewers_per_product(activity: DataFrame) -> DataFrame:
     """``(product_id, viewers_approx)`` per viewed product."""
-    return approx_distinct_by(views_only(activity), ["product_id"], "customer_id", rsd) \
+    return views_only(activity).groupBy("product_id").agg(_estimate("customer_id")) \
         .withColumnRenamed("approx", "viewers_approx")
 
 

@@ -16,49 +16,10 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry the per-row work (parsing, conforming, joining),
-# with the key they are spread on: the key later deduplications use, so the
-# spread also serves as their shuffle, or an id with no hot values.
-FACT_TABLES = {
-    "web_logs": ["log_id"],
-    "queue_messages": ["message_id"],
-    "landed_files": ["file_key", "landed_at"],
-}
-
-
 def read_table(spark: SparkSession, warehouse: str, name: str,
-               schema: StructType | None = None, spread_rows: bool = True) -> DataFrame:
-    """Read one warehouse table with its declared schema.
-
-    Fact tables stored as a few large, unsplittable files are spread over
-    the cluster's task slots (see ``spread``) unless ``spread_rows`` is off,
-    as for a plain count where the rows need no work.
-    """
-    schema = schema or TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(warehouse, name))
-    if spread_rows and name in FACT_TABLES:
-        return spread(df, FACT_TABLES[name])
-    return df
-
-
-def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over ``min_partitions`` tasks
-    (default: the cluster's default parallelism) when its scan yields fewer
-    partitions.
-
-    A Parquet row group is the smallest unit a scan can split, so a table of
-    one large row group is read by one task. Large tables scan as many
-    partitions and are returned unchanged, without a shuffle. Hashing on a
-    key (rather than round-robin) needs no sort to stay deterministic on
-    retry, and a later deduplication on the same key reuses the partitioning.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df if scanned >= target else df.repartition(target, *keys)
+               schema: StructType | None = None) -> DataFrame:
+    """Read one warehouse table with its declared schema."""
+    return spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(table_path(warehouse, name))
 
 
 def read_stream_table(spark: SparkSession, warehouse: str, name: str,

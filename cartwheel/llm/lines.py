@@ -1,16 +1,17 @@
 """Remove lines that repeat an earlier line, exactly or nearly.
 
 MinHash signatures over runs of eight characters, cut into bands, find lines that may
-be alike; the Jaccard similarity of their character sets of runs confirms them; of each
-group of linked lines, the first one in the corpus stays."""
+be alike; the Jaccard similarity of their sets of runs confirms them; of each group of
+linked lines, the first one in the corpus stays. Characters are bytes of UTF-8 here."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored, text_bytes, text_or_empty, text_slices
@@ -25,6 +26,9 @@ BANDS, ROWS = 8, 4
 #: Jaccard similarity of linked lines.
 SIMILAR = 0.8
 
+#: 64-bit words of a line's parity bits.
+PARITY_WORDS = 16
+
 _SPACES = " \t\v\f\r"
 
 
@@ -45,37 +49,61 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return runs[within[:len(runs)]], np.maximum(np.diff(at) - SHINGLE + 1, 0)
 
 
-def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the bands of each text that has a run of ``SHINGLE`` bytes, and which
-    texts these are."""
-    runs, counts = _characters(texts)
-    full = np.flatnonzero(counts)
-    if not len(full):
-        return np.zeros((0, BANDS), np.uint64), full
-    starts = (np.cumsum(counts) - counts)[full]
+def signatures(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes of the bands of each text; every text has a run."""
+    starts = np.cumsum(counts) - counts
     draws = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
-    out = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(full), 1))
+    out = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(counts), 1))
     for k, draw in enumerate(draws.tolist()):
         values = (runs ^ np.uint32(draw & 0xFFFFFFFF)) * np.uint32(draw >> 32 | 1)
         values ^= values >> np.uint32(16)
         least = np.minimum.reduceat(values, starts)
         out[:, k // ROWS] = mixed(out[:, k // ROWS] * np.uint64(0x9E3779B97F4A7C15) + least)
-    return out, full
+    return out
+
+
+def parities(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each text the number of its distinct runs, and bits that tell whether an odd number
+    of them fall on each. Two texts differ in no more bits than runs."""
+    own = np.unique(np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | runs)
+    sizes = np.bincount((own >> np.uint64(32)).astype(np.int64), minlength=len(counts))
+    bits = np.uint64(1) << (own & np.uint64(63))
+    words = own >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
+    starts = np.cumsum(sizes) - sizes
+    odd = [np.bitwise_xor.reduceat(np.where(words == k, bits, np.uint64(0)), starts) for k in range(PARITY_WORDS)]
+    return np.stack([sizes.astype(np.uint64), *odd], axis=1)
+
+
+def may_be_similar(one: Column, other: Column) -> Column:
+    """Whether the parities of two lines allow the similarity of a link. Sets of m and n runs
+    with a Jaccard similarity of s differ in (m + n) * (1 - s) / (1 + s) runs."""
+    bits = [F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(1, PARITY_WORDS + 1)]
+    different = F.greatest(sum(bits[1:], bits[0]), F.abs(one[0] - other[0]))
+    return (1 + SIMILAR) * different <= (1 - SIMILAR) * (one[0] + other[0]) + 1
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lists(values: np.ndarray, full: np.ndarray, size: int) -> pa.Array:
+        offsets = np.zeros(size + 1, np.int32)
+        offsets[full + 1] = values.shape[1]
+        return pa.ListArray.from_arrays(np.cumsum(offsets, dtype=np.int32), values.reshape(-1).view(np.int64))
+
     for batch in text_slices(batches, limit=1 << 20):
-        found, full = signatures(batch.column(3))
-        offsets = np.zeros(batch.num_rows + 1, np.int32)
-        offsets[full + 1] = BANDS
+        runs, counts = _characters(batch.column(3))
+        full = np.flatnonzero(counts)
+        bands, hints = np.zeros((0, BANDS), np.uint64), np.zeros((0, PARITY_WORDS + 1), np.uint64)
+        if len(full):
+            bands, hints = signatures(runs, counts[full]), parities(runs, counts[full])
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.ListArray.from_arrays(np.cumsum(offsets, dtype=np.int32), found.reshape(-1).view(np.int64))],
-            names=["doc_id", "line", "id", "bands"])
+            [*batch.columns[:3], lists(bands, full, batch.num_rows), lists(hints, full, batch.num_rows)],
+            names=["id", "first", "n", "bands", "hint"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def runs(text: str) -> set[str]:
-        return {text[k:k + SHINGLE] for k in range(max(len(text) - SHINGLE + 1, 1))}
+    @lru_cache(maxsize=256)
+    def runs(text: str) -> set[bytes]:
+        data = text.encode()
+        return {data[k:k + SHINGLE] for k in range(len(data) - SHINGLE + 1)}
 
     for batch in batches:
         sets = zip(map(runs, batch.column(2).to_pylist()), map(runs, batch.column(3).to_pylist()), strict=True)
@@ -101,16 +129,17 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Returns ``rest`` (a struct of the other columns), ``text`` without the removed lines and
     ``n_removed``. Blank lines always stay; null texts count as empty. Lines shorter than
-    eight characters are repeats only if equal. Equal lines are told by a 64-bit hash. Rows that share an id
+    eight bytes are repeats only if equal. Equal lines are told by a 64-bit hash. Rows that share an id
     count as one document: what is removed from one is removed from all. Rows with a null id stay whole."""
     key = F.col(id_column).cast("long")
     lines = (docs.where(key.isNotNull())
              .select(key.alias("doc_id"), F.posexplode(F.split(text_or_empty(text_column), "\n", -1)).alias("line", "text"))
              .where(F.translate("text", _SPACES, "") != "")
              .select("doc_id", "line", F.xxhash64("text").alias("id"), "text"))
-    signed = stored(lines.mapInArrow(_signed, "doc_id long, line int, id long, bands array<long>"), "lines")
-    places = stored(signed.groupBy("id").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands")), "distinct-lines")
+    distinct = lines.groupBy("id").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("text").alias("text"))
+    places = stored(distinct.mapInArrow(
+        _signed, "id long, first struct<doc_id: long, line: int>, n long, bands array<long>, hint array<long>"), "distinct-lines")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
@@ -120,11 +149,12 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
         one, other = (texts.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(_alike, "a long, b long")
 
-    groups = linked(places.select(F.explode("bands").alias("bucket"), "id"), similar)
+    groups = linked(places.select(F.explode("bands").alias("bucket"), "id"), similar,
+                    places.select("id", "hint"), may_be_similar)
     named = places.select("id", "first", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     kept = named.select("id", "component").join(kept, "component").select("id", "kept")
-    gone = (signed.select("doc_id", "line", "id").join(kept, "id").where(F.struct("doc_id", "line") != F.col("kept"))
+    gone = (lines.select("doc_id", "line", "id").join(kept, "id").where(F.struct("doc_id", "line") != F.col("kept"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
     rest = F.struct(*[F.col(f"`{x}`") for x in docs.columns if x != text_column]).alias("rest")
     whole = docs.select(rest, text_or_empty(text_column).alias("text"), key.alias("doc_id")).join(gone, "doc_id", "left")

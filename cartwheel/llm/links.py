@@ -3,8 +3,9 @@ pairs of a large group."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +14,46 @@ from cartwheel.llm.common import stored
 #: Rounds that compare a bucket's members with one of them before all open pairs are compared.
 PIVOT_ROUNDS = 3
 
+#: Links that a task unites in its memory before it passes the groups on.
+LINKS_AT_ONCE = 1_000_000
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (id, smallest id of its group) that connect the same ids as the links given."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = x = above.get(up, up)
+        return x
+
+    def groups() -> pa.RecordBatch:
+        ids = pa.array(above, pa.int64())
+        return pa.RecordBatch.from_arrays([ids, pa.array(map(top, list(above)), pa.int64())], names=["a", "b"])
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            a, b = top(a), top(b)
+            if a != b:
+                above[max(a, b)] = min(a, b)
+        if len(above) >= LINKS_AT_ONCE:
+            yield groups()
+            above.clear()
+    yield groups()
+
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest id reachable) for all ids of the links
-    (a, b). Distributed union-find: every id joins its smallest neighbour, the links are
-    drawn between the joined ids, and so on until none is left."""
-    edges = stored(links.select("a", "b").where("a != b").distinct(), "links")
+    """``id`` and ``component`` (the smallest id reachable) for all ids of the links (a, b),
+    a stored table.
+
+    Distributed union-find: each task unites the ids of its own links; then every id joins
+    its smallest neighbour over all tasks, the links are drawn between the joined ids, and
+    so on until none is left."""
+    edges = links.select("a", "b").where("a != b")
     labels = None
-    while not edges.isEmpty():
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    while left := edges.count():
+        trees = stored(edges.coalesce(-(-left // LINKS_AT_ONCE)).mapInArrow(_forest, "a long, b long"), "trees")
+        both = trees.union(trees.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joined = stored(both.groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("to")), "joined")
         if labels is None:
             labels = joined.withColumnRenamed("to", "component")
@@ -29,9 +61,9 @@ def components(links: DataFrame) -> DataFrame:
             labels = stored(labels.join(joined.withColumnRenamed("id", "component"), "component", "left").select(
                 "id", F.coalesce("to", "component").alias("component")), "labels")
         edges = stored(
-            edges.join(joined.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
+            trees.join(joined.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
             .join(joined.select(F.col("id").alias("b"), F.col("to").alias("y")), "b")
-            .where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+            .where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")), "links")
     return labels if labels is not None else links.select(F.col("a").alias("id"), F.col("b").alias("component")).limit(0)
 
 
@@ -43,15 +75,16 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
     links. A group of many alike would have a great many pairs, but a link matters only
     between different components. So each round compares a bucket's members with one of
     them, another each time, and leaves buckets that have become one component. Once the
-    open pairs are no more than eight for each member, all of them are compared, which makes the
-    result exact. Ids without a link are left out.
+    open pairs are no more than eight for each member, or a round has closed less than half of
+    them, all that are open are compared, which makes the result exact. Ids without a link are
+    left out.
 
     ``hints`` has a small ``hint`` for each id, and ``possible`` tells from two hints whether
     their pair can be a link at all; other pairs are never made."""
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "buckets")
     total = members.count()
-    links, labels = None, None
+    links, labels, before = None, None, float("inf")
     for turn in range(PIVOT_ROUNDS + 1):
         known = members.withColumn("component", F.col("id")) if labels is None else members.join(
             labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -63,7 +96,8 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
         todo = groups.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
         if not todo:
             break
-        last = todo <= 8 * total or turn == PIVOT_ROUNDS
+        last = todo <= 8 * total or 2 * todo > before or turn == PIVOT_ROUNDS
+        before = todo
         if last:
             own = known.join(groups.select("bucket"), "bucket")
             own = stored(own if hints is None else own.join(hints, "id"), "open-members")

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from cartwheel.llm import lines as repeated
 from cartwheel.llm.lines import deduplicated, without_repeated_lines
 
 
@@ -47,3 +51,24 @@ def test_near_and_equal_lines(spark):
     assert kept.schema == docs.schema
     assert {r.doc_id: r.text for r in kept.collect()} == brute(texts)
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_parities_never_rule_out_a_link(spark):
+    draw = random.Random(5)  # texts made up for the test
+    texts = []
+    for size in (8, 9, 30, 300, 3000):
+        text = "".join(draw.choice("ab cdeé") for _ in range(size))
+        for _ in range(12):
+            at = draw.randrange(size)
+            texts += [text, text[:at] + "x" + text[at + 1:], text[:at], text + text[at:]]
+    runs, counts = repeated._characters(pa.array(texts))
+    full = counts > 0
+    texts = [x for x, y in zip(texts, full) if y]
+    hints = repeated.parities(runs, counts[full]).view("int64").tolist()
+    sets = [{x.encode()[k:k + 8] for k in range(len(x.encode()) - 7)} for x in texts]
+    links = [(hints[i], hints[k]) for i in range(len(sets)) for k in range(i)
+             if len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k])]
+    assert len(links) > 100
+    possible = spark.createDataFrame(links, "a array<long>, b array<long>").select(
+        F.min(repeated.may_be_similar(F.col("a"), F.col("b"))))
+    assert possible.first()[0]

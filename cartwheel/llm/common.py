@@ -56,3 +56,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return np.diff(text_bytes(texts)[1])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats; many times as fast as ``np.unique`` on whole numbers."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values

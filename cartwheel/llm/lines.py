@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import stored, text_bytes, text_or_empty, text_slices
+from cartwheel.llm.common import distinct, stored, text_bytes, text_or_empty, text_slices
 from cartwheel.llm.links import linked
 from cartwheel.llm.words import mixed
 
@@ -54,9 +54,10 @@ def signatures(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     starts = np.cumsum(counts) - counts
     draws = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
     out = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(counts), 1))
+    values = np.empty_like(runs)
     for k, draw in enumerate(draws.tolist()):
-        values = (runs ^ np.uint32(draw & 0xFFFFFFFF)) * np.uint32(draw >> 32 | 1)
-        values ^= values >> np.uint32(16)
+        np.bitwise_xor(runs, np.uint32(draw & 0xFFFFFFFF), out=values)
+        np.multiply(values, np.uint32(draw >> 32 | 1), out=values)
         least = np.minimum.reduceat(values, starts)
         out[:, k // ROWS] = mixed(out[:, k // ROWS] * np.uint64(0x9E3779B97F4A7C15) + least)
     return out
@@ -65,7 +66,7 @@ def signatures(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def parities(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each text the number of its distinct runs, and bits that tell whether an odd number
     of them fall on each. Two texts differ in no more bits than runs."""
-    own = np.unique(np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | runs)
+    own = distinct(np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | runs)
     sizes = np.bincount((own >> np.uint64(32)).astype(np.int64), minlength=len(counts))
     bits = np.uint64(1) << (own & np.uint64(63))
     words = own >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
@@ -88,7 +89,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets[full + 1] = values.shape[1]
         return pa.ListArray.from_arrays(np.cumsum(offsets, dtype=np.int32), values.reshape(-1).view(np.int64))
 
-    for batch in text_slices(batches, limit=1 << 20):
+    for batch in text_slices(batches, limit=1 << 18):
         runs, counts = _characters(batch.column(3))
         full = np.flatnonzero(counts)
         bands, hints = np.zeros((0, BANDS), np.uint64), np.zeros((0, PARITY_WORDS + 1), np.uint64)
@@ -136,9 +137,9 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
              .select(key.alias("doc_id"), F.posexplode(F.split(text_or_empty(text_column), "\n", -1)).alias("line", "text"))
              .where(F.translate("text", _SPACES, "") != "")
              .select("doc_id", "line", F.xxhash64("text").alias("id"), "text"))
-    distinct = lines.groupBy("id").agg(
+    unequal = lines.groupBy("id").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("text").alias("text"))
-    places = stored(distinct.mapInArrow(
+    places = stored(unequal.mapInArrow(
         _signed, "id long, first struct<doc_id: long, line: int>, n long, bands array<long>, hint array<long>"), "distinct-lines")
 
     def similar(pairs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import stored, text_or_empty, text_slices
+from cartwheel.llm.common import distinct, stored, text_or_empty, text_slices
 from cartwheel.llm.links import linked
 from cartwheel.llm.words import Words, mixed, rolling
 
@@ -43,7 +43,7 @@ def shingles(texts: pa.Array) -> list[np.ndarray]:
     out = []
     for a, b in zip(first, first[1:]):
         if b - a >= SHINGLE:
-            out.append(np.unique(runs[a:b - SHINGLE + 1]))
+            out.append(distinct(runs[a:b - SHINGLE + 1]))
         else:
             out.append(rolling(hashes[a:b], b - a) + np.uint64(b - a) if b > a else runs[:0])
     return out

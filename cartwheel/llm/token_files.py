@@ -63,7 +63,7 @@ def to_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     picked = choice[first]
     place = np.cumsum(1 + (picked == 0)) - 1 - (picked == 0)
     words = np.zeros(int(place[-1]) + 1 + int(picked[-1] == 0), np.uint64)
-    for selector in np.unique(picked).tolist():
+    for selector in np.flatnonzero(np.bincount(picked)).tolist():
         here = picked == selector
         if selector == 0:
             words[place[here] + 1] = ids[first[here]]
@@ -88,7 +88,7 @@ def from_words(words: np.ndarray) -> np.ndarray:
     counts = COUNTS[selectors]
     ends = np.cumsum(counts)
     ids = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint64)
-    for selector in np.unique(selectors).tolist():
+    for selector in np.flatnonzero(np.bincount(selectors)).tolist():
         here = np.flatnonzero(selectors == selector)
         start = ends[here] - counts[here]
         if selector == 0:

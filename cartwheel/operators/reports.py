@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cartwheel.operators.joins import purchases_only, views_only
 from cartwheel.schemas import MONEY
@@ -267,3 +268,20 @@ def hourly_action_mix(activity: DataFrame) -> DataFrame:
     return (activity.where(F.col("event_hour").isNotNull() & F.col("action").isNotNull())
             .groupBy("event_hour", "action").agg(rows_of(activity).alias("n"))
             .orderBy("event_hour", F.desc("n"), "action"))
+
+
+def abandoned_carts(logs: DataFrame) -> DataFrame:
+    """Per customer and product, the cart additions without a purchase of that product at the
+    same time or later.
+
+    ``logs`` are conformed web logs; rows without a customer, product number or time are left
+    out. One purchase settles all earlier additions, whatever the quantities."""
+    pair = Window.partitionBy("customer_id", "product_id")
+    known = logs.where("action IN ('add_to_cart', 'purchase') AND customer_id IS NOT NULL"
+                       " AND product_id IS NOT NULL AND event_ts IS NOT NULL")
+    bought = F.max(F.when(F.col("action") == "purchase", F.col("event_ts"))).over(pair)
+    return (known.withColumn("bought", bought)
+            .where("action = 'add_to_cart' AND (bought IS NULL OR event_ts > bought)")
+            .groupBy("customer_id", "product_id")
+            .agg(F.count("*").alias("additions"), F.sum("quantity").cast("long").alias("units"),
+                 F.min("event_ts").alias("first_added"), F.max("event_ts").alias("last_added")))

@@ -366,3 +366,9 @@ def table_row_counts(spark: SparkSession, warehouse: str,
             .select(F.lit(name).alias("table_name"), "n")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def abandoned_carts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Products that customers put in the cart and did not buy afterwards, to follow up on
+    lost sales."""
+    return reports.abandoned_carts(conform_web_logs(spark, warehouse))

@@ -254,3 +254,12 @@ HOURLY_ACTION_MIX_SQL = with_activity("""
 SELECT CAST(hour(event_ts) AS INTEGER) AS event_hour, action, COUNT(*) AS n
 FROM activity WHERE event_ts IS NOT NULL AND action IS NOT NULL
 GROUP BY 1, 2 ORDER BY event_hour, n DESC, action""")
+
+ABANDONED_CARTS_SQL = "WITH " + LOGS_SQL + """
+SELECT customer_id, product_id, COUNT(*) AS additions, CAST(SUM(quantity) AS BIGINT) AS units,
+       MIN(event_ts) AS first_added, MAX(event_ts) AS last_added
+FROM logs a
+WHERE action = 'add_to_cart' AND customer_id IS NOT NULL AND product_id IS NOT NULL AND event_ts IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM logs b WHERE b.action = 'purchase' AND b.customer_id = a.customer_id
+                  AND b.product_id = a.product_id AND b.event_ts >= a.event_ts)
+GROUP BY customer_id, product_id"""

@@ -49,6 +49,7 @@ CHECKED = {
     "repeated_dimension_keys": (act.repeated_dimension_keys, sql.REPEATED_DIMENSION_KEYS_SQL),
     "daily_activity_rollup": (act.daily_activity_rollup, sql.DAILY_ACTIVITY_ROLLUP_SQL),
     "hourly_action_mix": (act.hourly_action_mix, sql.HOURLY_ACTION_MIX_SQL),
+    "abandoned_carts": (act.abandoned_carts, sql.ABANDONED_CARTS_SQL),
 }
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm import parity
 from cartwheel.llm.common import distinct, stored, text_bytes, text_or_empty, text_slices
 from cartwheel.llm.links import linked
 from cartwheel.llm.words import mixed
@@ -64,23 +65,14 @@ def signatures(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def parities(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each text the number of its distinct runs, and bits that tell whether an odd number
-    of them fall on each. Two texts differ in no more bits than runs."""
+    """The parities of each text's distinct runs."""
     own = distinct(np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | runs)
     sizes = np.bincount((own >> np.uint64(32)).astype(np.int64), minlength=len(counts))
-    bits = np.uint64(1) << (own & np.uint64(63))
-    words = own >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
-    starts = np.cumsum(sizes) - sizes
-    odd = [np.bitwise_xor.reduceat(np.where(words == k, bits, np.uint64(0)), starts) for k in range(PARITY_WORDS)]
-    return np.stack([sizes.astype(np.uint64), *odd], axis=1)
+    return parity.of_sets(own, sizes, PARITY_WORDS)
 
 
 def may_be_similar(one: Column, other: Column) -> Column:
-    """Whether the parities of two lines allow the similarity of a link. Sets of m and n runs
-    with a Jaccard similarity of s differ in (m + n) * (1 - s) / (1 + s) runs."""
-    bits = [F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(1, PARITY_WORDS + 1)]
-    different = F.greatest(sum(bits[1:], bits[0]), F.abs(one[0] - other[0]))
-    return (1 + SIMILAR) * different <= (1 - SIMILAR) * (one[0] + other[0]) + 1
+    return parity.may_be_similar(one, other, PARITY_WORDS, SIMILAR)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm import parity
 from cartwheel.llm.common import distinct, stored, text_or_empty, text_slices
 from cartwheel.llm.links import linked
 from cartwheel.llm.words import Words, mixed, rolling
@@ -29,10 +30,13 @@ BANDS, ROWS = 32, 5
 #: Links have 100 * shared shingles >= SIMILAR * all shingles of both.
 SIMILAR = 75
 
-
 #: Coordinates in which the digests of links can differ.
 MOST_DIFFERENT = 56
 
+#: 64-bit words of a sketch's digest, and of the parity bits of a document's shingles.
+DIGEST_WORDS = 2 * -(-BANDS * ROWS // 64)
+PARITY_WORDS = 8
+
 
 def shingles(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes. A text of fewer words has
@@ -88,11 +92,15 @@ def digests(rows: np.ndarray) -> np.ndarray:
 
 
 def may_be_similar(one: Column, other: Column) -> Column:
-    """Whether two digests differ in few enough coordinates. Sets that overlap by 0.75 differ
-    in 30 of 160 on average, and in more than ``MOST_DIFFERENT`` once in some millions."""
-    words = -(-BANDS * ROWS // 64)
-    different = [one[k].bitwiseXOR(other[k]).bitwiseOR(one[k + words].bitwiseXOR(other[k + words])) for k in range(words)]
-    return sum((F.bit_count(x) for x in different[1:]), F.bit_count(different[0])) <= MOST_DIFFERENT
+    """Whether the hints of two documents, digest and parities, allow a link. The digests of
+    sets that overlap by 0.75 differ in 30 of 160 coordinates on average, and in more than
+    ``MOST_DIFFERENT`` once in some millions. They tell long documents apart, the parities
+    short ones."""
+    half = DIGEST_WORDS // 2
+    different = [F.bit_count(one[k].bitwiseXOR(other[k]).bitwiseOR(one[k + half].bitwiseXOR(other[k + half])))
+                 for k in range(half)]
+    return ((sum(different[1:], different[0]) <= MOST_DIFFERENT)
+            & parity.may_be_similar(one, other, PARITY_WORDS, SIMILAR / 100, at=DIGEST_WORDS))
 
 
 def _nested(values: np.ndarray, width: int) -> pa.Array:
@@ -104,14 +112,18 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingles(batch.column(1))
         full = [k for k, x in enumerate(sets) if len(x)]
-        found, short = np.zeros((len(sets), BANDS), np.uint64), np.zeros((len(sets), 2 * -(-BANDS * ROWS // 64)), np.uint64)
+        found = np.zeros((len(sets), BANDS), np.uint64)
+        hints = np.zeros((len(sets), DIGEST_WORDS + 1 + PARITY_WORDS), np.uint64)
         if full:
-            rows = sketches([sets[k] for k in full])
-            found[full], short[full] = bands(rows), digests(rows)
+            own = [sets[k] for k in full]
+            rows = sketches(own)
+            found[full] = bands(rows)
+            sizes = np.fromiter(map(len, own), np.int64, len(own))
+            hints[full] = np.hstack([digests(rows), parity.of_sets(np.concatenate(own), sizes, PARITY_WORDS)])
         content = np.array([np.bitwise_xor.reduce(mixed(x)) if len(x) else 0 for x in sets], np.uint64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(content.view(np.int64)),
-             _nested(found, BANDS), _nested(short, short.shape[1])], names=["doc_id", "n_shingles", "content", "bands", "hint"])
+             _nested(found, BANDS), _nested(hints, hints.shape[1])], names=["doc_id", "n_shingles", "content", "bands", "hint"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from cartwheel.operators import conform
 from cartwheel.plans.activity_reports import activity_table
 from cartwheel.schemas import ACTIVITY, CUSTOMERS, PRODUCTS, TABLE_SCHEMAS
 from cartwheel.session import job_dir
-from cartwheel.sinks.files import export_quoted_csv, read_csv, write_csv, write_parquet
+from cartwheel.sinks.files import QUOTED_NULL, export_quoted_csv, read_csv, write_csv, write_parquet
 from cartwheel.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def export_quoted_table(spark: SparkSession, warehouse: str, table: str,
     returns the files read back by position."""
     target = target or job_dir(spark, f"export_{table}") + f"/{table}"
     export_quoted_csv(read_table(spark, warehouse, table), target, header=header)
-    return read_csv(spark, target, TABLE_SCHEMAS[table], header=header)
+    return read_csv(spark, target, TABLE_SCHEMAS[table], header=header, null_text=QUOTED_NULL)
 
 
 def export_customers_quoted_csv(spark: SparkSession, warehouse: str,

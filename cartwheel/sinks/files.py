@@ -22,6 +22,9 @@ CSV_TEXT_OPTIONS = {
     "timestampFormat": EVENT_TIME_FORMAT,
 }
 
+#: How a null reads in exports that quote every field, nulls too.
+QUOTED_NULL = "\\N"
+
 
 def csv_field(v: Column) -> Column:
     """One CSV field: quoted, inner quotes doubled, when it holds a comma,
@@ -41,8 +44,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
               mode: str = "errorifexists", header: bool = True) -> None:
     """CSV with a header. Fails if ``path`` exists unless ``mode`` says
     otherwise. Every text field is quoted when needed with doubled quotes, so
-    commas, quotes and apostrophes round-trip; times are written as
-    ``yyyy-MM-dd HH:mm:ss``."""
+    commas, quotes and line breaks round-trip; a null is an empty field, an
+    empty text a quoted one; times are written as ``yyyy-MM-dd HH:mm:ss``."""
     # repartition, not coalesce: the rows are still computed in parallel and
     # only the final write runs as one task.
     out = df.repartition(1) if single_file else df
@@ -53,18 +56,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
 
 def export_quoted_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Export comma-separated files with every field quoted, inner quotes
-    doubled, no header unless asked, overwriting ``path``; one file per
-    partition, written in parallel."""
+    doubled and nulls as ``QUOTED_NULL``, no header unless asked, overwriting
+    ``path``; one file per partition, written in parallel."""
     (df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS)
-     .option("header", header).option("quoteAll", True)
+     .option("header", header).option("quoteAll", True).option("nullValue", QUOTED_NULL)
      .csv(path))
 
 
-def read_csv(spark, path: str, schema, header: bool = True):
-    """Read CSV written by ``write_csv`` or ``export_quoted_csv`` back with a
-    declared schema, binding fields by position."""
-    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
-            .option("header", header).option("mode", "PERMISSIVE").csv(path))
+def read_csv(spark, path: str, schema, header: bool = True, null_text: str = "\0"):
+    """Read CSV written by ``write_csv`` back with a declared schema, binding
+    fields by position. Fields that hold nothing are null, as are those equal to
+    ``null_text``: ``QUOTED_NULL`` in what ``export_quoted_csv`` wrote. Texts may
+    have line breaks, so each file is read by one task. The header tells how
+    lines end; without one, they end in a line feed."""
+    line_end = {} if header else {"lineSep": "\n"}
+    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS, **line_end)
+            .option("header", header).option("mode", "PERMISSIVE")
+            .option("multiLine", True).option("nullValue", null_text).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -10,7 +10,8 @@ import pytest
 from oracle import diff, duck_rows, same_rows
 
 from cartwheel.plans import activity_sql, exports
-from cartwheel.sinks.files import write_csv
+from cartwheel.schemas import CUSTOMERS
+from cartwheel.sinks.files import QUOTED_NULL, export_quoted_csv, read_csv, write_csv
 from cartwheel.sources.tables import read_table
 
 
@@ -69,3 +70,15 @@ def test_catalog_csv_to_parquet(spark, odd, scratch):
     got = [tuple(r) for r in df.collect()]
     assert same_rows(got, want), diff(got, want)
     assert os.path.isdir(scratch + "/product_data.parquet")
+
+
+def test_texts_survive_every_export(spark, scratch):
+    texts = ["", None, "a\nb", "a\r\nb", " x ", '"q"', "a,b", "\\"]
+    rows = [(f"CUST{k}", a, b, None, "") for k, (a, b) in enumerate(zip(texts, reversed(texts), strict=True))]
+    df = spark.createDataFrame(rows, CUSTOMERS)
+    write_csv(df, scratch + "/plain")
+    export_quoted_csv(df, scratch + "/quoted")
+    plain = read_csv(spark, scratch + "/plain", CUSTOMERS)
+    quoted = read_csv(spark, scratch + "/quoted", CUSTOMERS, header=False, null_text=QUOTED_NULL)
+    assert sorted(map(tuple, plain.collect())) == rows
+    assert sorted(map(tuple, quoted.collect())) == rows

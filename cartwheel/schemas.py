@@ -5,7 +5,7 @@ an extra pass over the data and guesses differently per file.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
+    BinaryType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampNTZType,
 )
 
@@ -68,6 +68,13 @@ LANDED_FILES = StructType([
     StructField("body", StringType()),
 ])
 
+LANDED_PARQUET_FILES = StructType([
+    StructField("file_key", StringType()),
+    StructField("landed_at", TimestampNTZType()),
+    StructField("size_bytes", LongType()),
+    StructField("content", BinaryType()),
+])
+
 # The denormalized activity table, in its column order.
 ACTIVITY = StructType(LOGS.fields + PRODUCTS.fields[1:] + CUSTOMERS.fields[1:])
 ACTIVITY_COLUMNS = [f.name for f in ACTIVITY.fields]
@@ -86,10 +93,12 @@ TABLE_SCHEMAS = {
     "customer_registry": CUSTOMER_REGISTRY,
     "queue_messages": QUEUE_MESSAGES,
     "landed_files": LANDED_FILES,
+    "landed_parquet_files": LANDED_PARQUET_FILES,
 }
 
 __all__ = [
     "ACTIVITY", "ACTIVITY_COLUMNS", "BooleanType", "CUSTOMERS",
-    "CUSTOMER_REGISTRY", "ID_NAME", "LANDED_FILES", "LOGS", "LOG_COLUMNS",
+    "CUSTOMER_REGISTRY", "ID_NAME", "LANDED_FILES",
+    "LANDED_PARQUET_FILES", "LOGS", "LOG_COLUMNS",
     "MONEY", "PRICE", "PRODUCTS", "QUEUE_MESSAGES", "TABLE_SCHEMAS", "WEB_LOGS",
 ]

@@ -79,18 +79,25 @@ def _measures() -> list[Column]:
 
 def thresholds(rows: DataFrame) -> DataFrame:
     """The highest usual value of each measure by ``lang`` and ``source``: the median
-    and, above it, five times its distance to the upper quartile or the measure's own
-    allowance. Reads sketches, one per group and measure, not the documents again."""
+    and, above it, five times its distance to the lower quartile or the measure's own
+    allowance. Junk lies above the median, so its share of a group doesn't widen the
+    limit. A source's limit exceeds its language's by the allowance at most, so that a
+    source full of junk doesn't make junk usual. Reads sketches, one per group and
+    measure, not the documents again."""
     sketches = rows.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     wide = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_wide") for m in MEASURES])
     joined = sketches.alias("s").join(F.broadcast(wide.alias("w")), F.col("s.lang").eqNullSafe(F.col("w.lang")))
 
+    def highest(sketch: str, allowance: float) -> Column:
+        middle = F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(0.5))
+        lower = F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(0.25))
+        return middle + F.greatest(F.lit(allowance), 5 * (middle - lower))
+
     def limit(measure: str, allowance: float) -> Column:
-        sketch = F.when(F.col("n") >= OWN_QUANTILES, F.col(measure)).otherwise(F.col(f"{measure}_wide"))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        return (middle + F.greatest(F.lit(allowance), 5 * (upper - middle))).alias(f"{measure}_limit")
+        language = highest(f"{measure}_wide", allowance)
+        own = F.least(highest(measure, allowance), language + allowance)
+        return F.when(F.col("n") >= OWN_QUANTILES, own).otherwise(language).alias(f"{measure}_limit")
 
     return joined.select("s.lang", "source", *[limit(m, a) for m, a in MEASURES.items()])
 

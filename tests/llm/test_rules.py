@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -57,6 +58,17 @@ def test_clean_documents_stay_and_junk_goes(spark, sf001):
     assert sum(junk) <= 0.3 * len(junk)
 
 
+def test_much_junk_does_not_become_usual(spark):
+    draw, rows = random.Random(7), []  # texts and sources made up for the test
+    for source, size, share in (("clean", 1200, 0), ("some", 300, 0.3), ("most", 300, 0.7), ("small", 100, 0.3)):
+        for k in range(size):
+            junk = k < share * size
+            words = [f"w{draw.randrange(10**6)}" + "#" * (junk and draw.random() < 0.9) for _ in range(60)]
+            rows.append((" ".join(words), "en", source, junk))
+    found = judged(spark.createDataFrame(rows, "text string, lang string, source string, junk boolean"))
+    assert found.where("kept = doc.junk").count() == 0
+
+
 def test_accepted_keeps_columns(odd_docs):
     assert accepted(odd_docs).schema == odd_docs.schema
     assert accepted(odd_docs.limit(0)).count() == 0

@@ -1,9 +1,10 @@
-"""Find license notices in text: exact phrases, and lines that hold most of the
-words of a license template.
+"""Find license notices in text: exact phrases, and passages that hold most of the
+words of a license template. A passage is a line, or for notices wrapped over several
+lines a run of twice as many words as the template has.
 
 The second is an exact set-similarity join. A template's words are ordered from rare
-to frequent over the whole corpus. A line with enough of them must hold one of its
-first few words, so only lines with such a word are compared; sizes and the words'
+to frequent over the whole corpus. A passage with enough of them must hold one of its
+first few words, so only passages with such a word are compared; sizes and the words'
 places in the order rule out more before the word sets are counted. DataFrame
 functions only."""
 
@@ -33,7 +34,7 @@ TEMPLATES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
-#: Share of a template's words that a line must hold.
+#: Share of a template's words that a passage must hold.
 CONTAINED = 0.8
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
@@ -66,8 +67,10 @@ def word_frequencies(rows: DataFrame, words: list[str]) -> dict[str, int]:
 
 def template_matches(rows: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                      contained: float = CONTAINED) -> DataFrame:
-    """Lines of ``rows`` (key, text) that hold at least ``contained`` of a template's
-    distinct words: key, line (from 0), license and score (the share held)."""
+    """Licenses of which a passage of ``rows`` (key, text) holds at least ``contained`` of a
+    template's distinct words: key, license and score (the largest share held).
+
+    Runs are sought in overlapping pieces of text, long enough to hold each run whole."""
     vocabulary = sorted({w for _, text in templates for w in text.split()})
     often = word_frequencies(rows, vocabulary)
     order = sorted(vocabulary, key=lambda w: (often.get(w, 0), w))
@@ -77,24 +80,31 @@ def template_matches(rows: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
         least = math.ceil(contained * len(words) - 1e-9)
         for place, word in enumerate(words[:len(words) - least + 1]):
             first_words.add(word)
-            index.append((word, place, name, words, least))
+            index.append((word, place, name, words, least, 2 * len(text.split())))
     probe = F.broadcast(rows.sparkSession.createDataFrame(
-        index, "word string, place int, license string, words array<string>, least int"))
-    lines = (rows.where(F.col("text").rlike(_pattern(sorted(first_words))))
-             .select("key", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-             .select("key", "line", F.array_distinct(F.split(_lower(F.col("text")), _GAP)).alias("held")))
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("held"))
-    lines = lines.select("key", "line", "held", ordered.alias("known")).where(F.size("known") > 0)
-    starts = lines.select("key", "line", "known", F.posexplode("known").alias("at", "word"))
+        index, "word string, place int, license string, words array<string>, least int, run int"))
+    longest = max(run for *_, run in index)
+    lines = F.transform(F.split("text", "\n", -1), lambda line: F.split(_lower(line), _GAP))
+    pieces = F.flatten(F.transform(F.array(F.split(_lower(F.col("text")), _GAP)), lambda held: F.transform(
+        F.sequence(F.lit(0), F.size(held) - 1, F.lit(longest)), lambda at: F.slice(held, at + 1, 2 * longest))))
+    parts = (rows.where(F.col("text").rlike(_pattern(sorted(first_words))))
+             .select("key", F.posexplode(F.array(lines, pieces)).alias("wrapped", "parts"))
+             .select("key", "wrapped", F.explode("parts").alias("held")))
+    parts = parts.select("key", F.when(F.col("wrapped") == 1, F.col("held")).alias("piece"),
+                         F.array_intersect(F.array(*map(F.lit, order)), F.col("held")).alias("known"))
+    starts = parts.select("key", "piece", "known", F.posexplode("known").alias("at", "word"))
     # Length: enough words in all. Position: enough words left in both orders after this one.
     near = starts.join(probe, "word").where(
         (F.size("known") >= F.col("least"))
         & (F.least(F.size("known") - F.col("at"), F.size("words") - F.col("place")) + F.least("at", "place")
            >= F.col("least")))
     shared = F.size(F.array_intersect("known", "words"))
+    in_run = F.expr("array_max(transform(sequence(1, greatest(size(piece) - run + 1, 1)),"
+                    " k -> size(array_intersect(slice(piece, k, run), words))))")
     near = near.where(shared >= F.col("least")).select(
-        "key", "line", "license", (shared / F.size("words")).alias("score"))
-    return near.groupBy("key", "line", "license").agg(F.max("score").alias("score"))
+        "key", "license", "words", "least", F.when(F.col("piece").isNull(), shared).otherwise(in_run).alias("shared"))
+    return near.where("shared >= least").groupBy("key", "license").agg(
+        F.max(F.col("shared") / F.size("words")).alias("score"))
 
 
 def scanned(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -103,7 +113,7 @@ def scanned(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     ``n_words``, ``n_base`` (places of a phrase), ``first_word`` and ``last_word`` (start of
     the first and last such place, in words from 0; null without one), ``base_labels``,
     ``labels`` (also from templates; sorted, comma-joined) and ``score`` (the largest share
-    of a template held in a line; 1 with a phrase). Null and empty texts hold nothing; rows
+    of a template held in a passage; 1 with a phrase). Null and empty texts hold nothing; rows
     that repeat an id each get the labels of all of them; other columns are ignored."""
     rows = docs.select(F.col(id_column).alias("key"), text_or_empty(text_column).alias("text"))
     text, any_phrase = F.col("text"), _pattern(list(PHRASES))

@@ -79,9 +79,12 @@ def notices(text: str) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low)
     places = [(k, name) for p, name in PHRASES.items() for k in range(len(words)) if words[k:k + len(p.split())] == p.split()]
     base, labels = {name for _, name in places}, set()
-    for line in low.split("\n"):
-        held = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line))
-        labels |= {name for name, t in TEMPLATES if len(held & set(t.split())) >= CONTAINED * len(set(t.split())) - 1e-9}
+    lines = [set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line)) for line in low.split("\n")]
+    for name, template in TEMPLATES:
+        wanted, run = set(template.split()), 2 * len(template.split())
+        runs = [set(words[k:k + run]) for k in range(max(len(words) - run + 1, 1))]
+        if any(len(held & wanted) >= CONTAINED * len(wanted) - 1e-9 for held in lines + runs):
+            labels.add(name)
     starts = [k for k, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | labels)))
@@ -95,3 +98,19 @@ def test_license_notices(spark, odd_docs, sf001):
             assert tuple(got[k])[1:7] == notices(text or ""), text
             assert 0 <= got[k].score <= 1
     assert scanned(odd_docs.limit(0)).count() == 0
+
+
+def test_wrapped_license_notices(spark):
+    draw = random.Random(11)  # texts around the notices made up for the test
+    texts, names = [], []
+    for name, template in TEMPLATES:
+        for before in (0, 50, 100, 1000):
+            words = [f"w{draw.randrange(10**6)}" for _ in range(before)] + template.split() + ["end"] * 70
+            texts.append("\n".join(" * " + " ".join(words[k:k + 3]) for k in range(0, len(words), 3)))
+            names.append(name)
+        texts.append("\n".join(x + " other" * 40 for x in template.split()))
+        names.append("")
+    found = scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: r.labels.split(",") for r in found}
+    assert [k for k, name in enumerate(names) if name not in got[k]] == []
+    assert {r.doc_id: r.labels for r in found} == {k: notices(x)[-1] for k, x in enumerate(texts)}

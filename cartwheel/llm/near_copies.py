@@ -174,9 +174,14 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, columns unchanged."""
-    dropped = near_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, columns unchanged. Of rows with the same id
+    and text, one stays; rows with a null id all stay."""
+    ids = near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("kept").alias("stays"), F.count("*").alias("n"))
+    special = stored(ids.where("not stays or n > 1"), "dropped-or-repeated")
+    single = docs.join(special, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(special.where("stays"), "doc_id", "left_semi").select(docs.columns)
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

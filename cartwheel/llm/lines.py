@@ -21,8 +21,8 @@ from cartwheel.llm.words import mixed
 
 SHINGLE = 8
 
-#: Lines alike by 0.8 share a band 98.5 times in 100, by 0.9 all but once in 7,000 times.
-BANDS, ROWS = 8, 4
+#: Lines alike by 0.8 share no band once in 37,000 times, by 0.9 once in 2 billion.
+BANDS, ROWS = 20, 4
 
 #: Jaccard similarity of linked lines.
 SIMILAR = 0.8

@@ -72,3 +72,13 @@ def test_parities_never_rule_out_a_link(spark):
     possible = spark.createDataFrame(links, "a array<long>, b array<long>").select(
         F.min(repeated.may_be_similar(F.col("a"), F.col("b"))))
     assert possible.first()[0]
+
+
+def test_lines_just_similar_enough(spark):
+    draw = random.Random(8)  # texts made up for the test
+    rows = []
+    for k in range(1000):
+        line = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(207))
+        rows += [(2 * k, line), (2 * k + 1, line[:60] + "######" + line[66:150] + "@@" + line[152:])]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_removed != rest.doc_id % 2").count() == 0

@@ -123,7 +123,8 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     Returns ``rest`` (a struct of the other columns), ``text`` without the removed lines and
     ``n_removed``. Blank lines always stay; null texts count as empty. Lines shorter than
     eight bytes are repeats only if equal. Equal lines are told by a 64-bit hash. Rows that share an id
-    count as one document: what is removed from one is removed from all. Rows with a null id stay whole."""
+    count as one document, and each loses only repeats that it holds itself; a line that stands at the
+    same place in several of them stays in all. Rows with a null id stay whole."""
     key = F.col(id_column).cast("long")
     lines = (docs.where(key.isNotNull())
              .select(key.alias("doc_id"), F.posexplode(F.split(text_or_empty(text_column), "\n", -1)).alias("line", "text"))
@@ -145,14 +146,17 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     groups = linked(places.select(F.explode("bands").alias("bucket"), "id"), similar,
                     places.select("id", "hint"), may_be_similar)
     named = places.select("id", "first", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
+    kept = named.groupBy("component").agg(F.min(F.struct("first.*", "id")).alias("kept"), F.sum("n").alias("n")).where("n > 1")
     kept = named.select("id", "component").join(kept, "component").select("id", "kept")
-    gone = (lines.select("doc_id", "line", "id").join(kept, "id").where(F.struct("doc_id", "line") != F.col("kept"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("gone")))
+    gone = (lines.select("doc_id", "line", "id").join(kept, "id").where(F.struct("doc_id", "line", "id") != F.col("kept"))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("line", "id")).alias("gone")))
+    # Rows can share an id but not their text: a line goes only where its hash is found too.
+    own = F.expr("transform(array(split(text, '\\n', -1)), held ->"
+                 " transform(filter(gone, x -> xxhash64(get(held, x.line)) = x.id), x -> x.line))[0]").alias("gone")
     rest = F.struct(*[F.col(f"`{x}`") for x in docs.columns if x != text_column]).alias("rest")
     whole = docs.select(rest, text_or_empty(text_column).alias("text"), key.alias("doc_id")).join(gone, "doc_id", "left")
     kind = whole.schema["rest"].dataType.simpleString()
-    return whole.select("rest", "text", "gone").mapInArrow(_shortened, f"rest {kind}, text string, n_removed long")
+    return whole.select("rest", "text", own).mapInArrow(_shortened, f"rest {kind}, text string, n_removed long")
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:

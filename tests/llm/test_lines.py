@@ -82,3 +82,10 @@ def test_lines_just_similar_enough(spark):
         rows += [(2 * k, line), (2 * k + 1, line[:60] + "######" + line[66:150] + "@@" + line[152:])]
     found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found.where("n_removed != rest.doc_id % 2").count() == 0
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "a line that is repeated"), (2, "first\na line that is repeated"), (2, "other\nstands nowhere else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # made up for the test
+    found = without_repeated_lines(docs).select("rest.doc_id", "text", "n_removed").collect()
+    assert sorted(map(tuple, found)) == [(1, rows[0][1], 0), (2, "first", 1), (2, rows[2][1], 0)]

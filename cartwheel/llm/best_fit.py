@@ -102,7 +102,7 @@ def pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_column:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in text_slices(batches):
-            ids = [x + end for x in encoder(tokenizer).encode(batch.column(1).to_pylist())]
+            ids = [x + end for x in encoder(tokenizer).encode(batch.column(1))]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             of_doc = -(-sizes // window)
             doc = np.repeat(np.arange(len(ids)), of_doc)

@@ -33,7 +33,7 @@ def encoded(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
-            ids = [x + END_ID for x in encoder(tokenizer).encode(batch.column(1).to_pylist())]
+            ids = [x + END_ID for x in encoder(tokenizer).encode(batch.column(1))]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             ends = start + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(

@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_column: str
 
         for batch in text_slices(batches):
             kind = batch.schema.field(0).type
-            texts = encoder(tokenizer).encode(batch.column(1).to_pylist())
+            texts = encoder(tokenizer).encode(batch.column(1))
             for name, text in zip(batch.column(0).to_pylist(), texts, strict=True):
                 names.append(name)
                 ids.append(text + END_ID)

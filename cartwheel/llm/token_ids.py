@@ -12,11 +12,12 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
 REMEMBERED = 2_000_000
 
-_GAP = re.compile(r"\s\s")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
@@ -36,6 +37,8 @@ class WordwiseEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.remembered = remembered
+        #: Ids of a word after a space, or of a line end and the word after it. Words whose ids
+        #: depend on more than that have none.
         self.ids: dict[str, bytes] = {}
         self.line_end = self.whole(["\n"])[0]
         self.line_end_id = np.frombuffer(self.line_end, "<u4")[0]
@@ -45,53 +48,63 @@ class WordwiseEncoder:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def learn(self, words: set[str]) -> None:
-        """Add the ids of new words. Those at the start of a line are marked by a
-        line end; the others follow a space and go through the library joined by
-        line ends, which are tokens of their own there."""
-        marks = self.comma_stop
-        heads = [w for w in words if w[:1] == "\n"]
-        words = words.difference(heads)
-        stems = {w: w[:-1] for w in words if w[-1:] in marks and w[:-1].isalpha()}
-        plain = list((words - stems.keys()) | {w for w in stems.values() if w not in self.ids})
+    def learn(self, words: list[str]) -> None:
+        """Add the ids of new words, which go through the library joined by line ends. A comma or
+        full stop after letters is a token of its own."""
+        marks, stems, plain = self.comma_stop, [], set()
+        for word in words:
+            bare = word[1:] if word[:1] == "\n" else word
+            if not bare or bare[0].isspace() or bare[-1].isspace():
+                self.ids[word] = b""
+            elif bare[-1] in marks and bare[:-1].isalpha():
+                stems.append((word, word[:-1]))
+            else:
+                plain.add(word)
+        plain.update([stem for _, stem in stems if stem not in self.ids])
+        plain = list(plain)
         for k in range(0, len(plain), 2000):
             some = plain[k:k + 2000]
-            joined = "".join([f" {w}\n" for w in some])
+            parts = [w[1:] if w[0] == "\n" else " " + w for w in some]
+            joined = "\n".join(parts) + "\n"
             ids = np.frombuffer(self.whole([joined])[0], "<u4")
             cuts = np.flatnonzero(ids == self.line_end_id).tolist()
-            if _OTHER_SPACE.search(joined) or "" in some or len(cuts) != len(some):
-                self.ids.update(zip(some, self.whole([f" {w}" for w in some]), strict=True))
-                continue
-            raw = ids.tobytes()
-            self.ids.update(zip(some, [raw[4 * a:4 * b] for a, b in zip([0, *(x + 1 for x in cuts)], cuts)], strict=True))
-        self.ids.update([(w, self.ids[stem] + marks[w[-1]]) for w, stem in stems.items()])
-        self.ids.update(zip(heads, self.whole([w[1:] for w in heads]), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            if _OTHER_SPACE.search(joined) or len(cuts) != len(some):
+                found = self.whole(parts)
+            else:
+                raw = ids.tobytes()
+                found = [raw[4 * a:4 * b] for a, b in zip([0, *(x + 1 for x in cuts)], cuts)]
+            self.ids.update([(w, self.line_end + x if w[0] == "\n" else x) for w, x in zip(some, found)])
+        self.ids.update([(w, self.ids[stem] + marks[w[-1]]) for w, stem in stems])
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """Texts must not be null."""
+        if not len(texts):
+            return []
         if len(self.ids) > self.remembered:
             self.ids.clear()
-        known, unknown = self.ids.get, set()
-        found: list[list[bytes | list[str]]] = []
-        odd = [k for k, text in enumerate(texts) if _GAP.search(text)]
-        whole = dict(zip(odd, self.whole([texts[k] for k in odd]), strict=True))
-        for k, text in enumerate(texts):
-            found.append(lines := [])
-            if k in whole:
-                lines.append(whole[k])
-                continue
-            for line in text.split("\n"):
-                words = line.split(" ")
-                words[0] = "\n" + words[0]
-                ids = list(map(known, words))
-                if None in ids:
-                    unknown.update([w for w, x in zip(words, ids) if x is None])
-                    lines.append(words)
-                else:
-                    lines.append(b"".join(ids))
-        self.learn(unknown)
-        known = self.ids.__getitem__
-        return [self.line_end.join([x if isinstance(x, bytes) else b"".join(map(known, x)) for x in lines])
-                for lines in found]
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        # Each text gets a line end in front, so that all its lines look alike; its id is left out below.
+        lines = pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), "")
+        split = pc.split_pattern(lines, " ")
+        coded = split.flatten().dictionary_encode()
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        ids = list(map(self.ids.get, words))
+        if None in ids:
+            self.learn([w for w, x in zip(words, ids) if x is None])
+            ids = list(map(self.ids.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        counts = sizes[place]
+        ends = np.cumsum(counts)
+        source = np.repeat((np.cumsum(sizes) - sizes)[place] - ends + counts, counts) + np.arange(ends[-1])
+        found = np.frombuffer(b"".join(ids), "<u4")[source].tobytes()
+        at = split.offsets.to_numpy().astype(np.int64)
+        at -= at[0]
+        text_ends = ends[at[1:] - 1].tolist()
+        out = [found[4 * a + 4:4 * b] for a, b in zip([0, *text_ends], text_ends)]
+        odd = np.flatnonzero(np.logical_or.reduceat(counts == 0, at[:-1])).tolist()
+        for k, x in zip(odd, self.whole([texts[k].as_py() for k in odd]), strict=True):
+            out[k] = x
+        return out
 
 
 @lru_cache(maxsize=1)

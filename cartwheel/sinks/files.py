@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cartwheel.functions.times import EVENT_TIME_FORMAT
 
@@ -54,15 +55,28 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
      .csv(path))
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` made to the text columns' values that start with a backslash."""
+    texts = {f.name: F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, StringType)}
+    return df.withColumns({k: F.when(v.startswith("\\"), change(v)).otherwise(v) for k, v in texts.items()})
+
+
 def export_quoted_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Export comma-separated files with every field quoted, inner quotes
     doubled and nulls as ``QUOTED_NULL``, no header unless asked, overwriting
-    ``path``; one file per partition, written in parallel."""
+    ``path``; one file per partition, written in parallel. A text that starts
+    with a backslash gets one more in front, so that none reads as a null."""
+    df = _texts(df, lambda v: F.concat(F.lit("\\"), v))
     (df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS)
      .option("header", header).option("quoteAll", True).option("nullValue", QUOTED_NULL)
      .csv(path))
 
 
+def from_quoted_csv(df: DataFrame) -> DataFrame:
+    """Take off the backslash that ``export_quoted_csv`` put before texts."""
+    return _texts(df, lambda v: F.substring(v, 2, 2_147_483_647))
+
+
 def read_csv(spark, path: str, schema, header: bool = True, null_text: str = "\0"):
     """Read CSV written by ``write_csv`` back with a declared schema, binding
     fields by position. Fields that hold nothing are null, as are those equal to
@@ -70,9 +84,10 @@ def read_csv(spark, path: str, schema, header: bool = True, null_text: str = "\0
     have line breaks, so each file is read by one task. The header tells how
     lines end; without one, they end in a line feed."""
     line_end = {} if header else {"lineSep": "\n"}
-    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS, **line_end)
-            .option("header", header).option("mode", "PERMISSIVE")
-            .option("multiLine", True).option("nullValue", null_text).csv(path))
+    df = (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS, **line_end)
+          .option("header", header).option("mode", "PERMISSIVE")
+          .option("multiLine", True).option("nullValue", null_text).csv(path))
+    return from_quoted_csv(df) if null_text == QUOTED_NULL else df
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

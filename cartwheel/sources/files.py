@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.functions import path_parts
-from cartwheel.sinks.files import CSV_TEXT_OPTIONS
+from cartwheel.sinks.files import CSV_TEXT_OPTIONS, QUOTED_NULL, from_quoted_csv
 from cartwheel.sources.landed import READABLE_EXTENSIONS, route_target
 
 
@@ -38,11 +38,13 @@ def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_positional(spark: SparkSession, path: str, schema: StructType,
-                        skip_header: bool = True) -> DataFrame:
+                        skip_header: bool = True, null_text: str = "") -> DataFrame:
     """CSV fields bound to ``schema`` by position; ``skip_header=False`` keeps
-    the first line as data (headerless exports)."""
-    return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
-            .option("header", skip_header).option("enforceSchema", True).csv(path))
+    the first line as data (headerless exports). Fields equal to ``null_text``
+    are null: ``QUOTED_NULL`` in what ``export_quoted_csv`` wrote."""
+    df = (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("nullValue", null_text)
+          .option("header", skip_header).option("enforceSchema", True).csv(path))
+    return from_quoted_csv(df) if null_text == QUOTED_NULL else df
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from oracle import same_rows
 
 from cartwheel.schemas import PRODUCTS, WEB_LOGS
-from cartwheel.sinks.files import convert_to_csv, export_quoted_csv, write_csv, write_json_array
+from cartwheel.sinks.files import QUOTED_NULL, convert_to_csv, export_quoted_csv, write_csv, write_json_array
 from cartwheel.sources import files
 
 # Made-up catalog rows with awkward text.
@@ -37,10 +37,11 @@ def test_csv_round_trips(spark, scratch):
 
 
 def test_headerless_quoted_export_reads_by_position(spark, scratch):
-    df = spark.createDataFrame(PRODUCT_ROWS, PRODUCTS)
-    export_quoted_csv(df, scratch + "/unload")
-    back = files.scan_csv_positional(spark, scratch + "/unload", PRODUCTS, skip_header=False)
-    assert same_rows(rows(back), PRODUCT_ROWS)
+    # Made up for the test: texts that look like the exported null or start with backslashes.
+    written = PRODUCT_ROWS + [(5, "\\N", "\\\\N", None), (6, "", "\\", D("1.00"))]
+    export_quoted_csv(spark.createDataFrame(written, PRODUCTS), scratch + "/unload")
+    back = files.scan_csv_positional(spark, scratch + "/unload", PRODUCTS, skip_header=False, null_text=QUOTED_NULL)
+    assert same_rows(rows(back), written)
 
 
 def test_json_array_round_trip_keeps_null_keys(spark, scratch):

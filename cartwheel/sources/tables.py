@@ -40,6 +40,20 @@ def read_stream_table(spark: SparkSession, warehouse: str, name: str,
     return reader.parquet(path)
 
 
+def read_stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what another stream stores under ``path``, one folder for each of
+    its micro-batches, as a stream.
+
+    If one of them runs again, its files are replaced by others with the same
+    rows, which are then read twice; whoever reads them must tell repeats.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", True)
+            .option("ignoreMissingFiles", True).parquet(path))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,8 +12,8 @@ from cartwheel.functions.csvtext import csv_fields
 from cartwheel.functions.messages import decode_log, json_string
 from cartwheel.schemas import TABLE_SCHEMAS
 from cartwheel.sources.landed import json_array
-from cartwheel.streaming.queue_stream import decoded_messages
-from cartwheel.streaming.runner import run_available
+from cartwheel.streaming.deliveries import once_per_message
+from cartwheel.streaming.runner import run_available, write_batch
 
 
 def test_late_messages_are_kept_and_redeliveries_are_not(spark, scratch):
@@ -26,8 +26,8 @@ def test_late_messages_are_kept_and_redeliveries_are_not(spark, scratch):
             tuple({"message_id": m, "enqueued_at": t, "body": b}[n] for n in schema.names) for m, t, b in rows]],
             schema).coalesce(1).write.mode("append").parquet(f"{scratch}/queue")
     queue = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/queue")
-    run_available(decoded_messages(queue).select("message_id").writeStream.format("parquet")
-                  .option("checkpointLocation", f"{scratch}/state").option("path", f"{scratch}/out"))
+    handle = once_per_message(f"{scratch}/ledger", lambda new, batch_id: write_batch(new, f"{scratch}/out", batch_id))
+    run_available(queue.writeStream.foreachBatch(handle).option("checkpointLocation", f"{scratch}/state"))
     assert sorted(r.message_id for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a", "b", "c"]
 
 

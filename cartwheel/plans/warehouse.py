@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csvtext import csv_fields
-from cartwheel.functions.times import EVENT_TIME_FORMAT
 from cartwheel.operators import conform, loading
 from cartwheel.plans import activity_reports as activity
 from cartwheel.plans import landing, queue_jobs
-from cartwheel.schemas import CUSTOMERS, MONEY, PRODUCTS, WEB_LOGS
+from cartwheel.schemas import CUSTOMERS, MONEY, PRODUCTS
 from cartwheel.session import job_dir
-from cartwheel.sinks.files import csv_line_of_array, write_text_files
+from cartwheel.sinks.files import csv_line_of_array
+from cartwheel.sinks.named_files import write_named_files
 from cartwheel.sources import landed
 from cartwheel.sources.parquet_uploads import parquet_upload_rows
 from cartwheel.sources.tables import read_table, table_path
 
 
-def load_parquet_files(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
+def load_parquet_files(spark: SparkSession, warehouse: str, out: str, into: str | None = None) -> DataFrame:
     """Convert landed Parquet files to CSV and load their records by position.
 
-    Under ``out``: ``csv`` (a file with a header for each upload), the loaded
-    rows in ``web_logs``, ``product`` and ``customer``, rejected records in
-    ``quarantine`` and the keys of unreadable files in ``unreadable``. Returns
-    every record with the reason for its rejection, if any."""
+    Under ``out``: ``csv`` (``<file_key>/<stem>.csv`` with a header for each
+    upload), the loaded rows in ``web_logs``, ``product`` and ``customer``, rejected
+    records in ``quarantine`` and the keys of unreadable files in ``unreadable``.
+    Loaded rows are also appended to the tables of the warehouse ``into``, if given.
+    Returns every record with the reason for its rejection, if any."""
     ups = landed.with_route(read_table(spark, warehouse, "landed_parquet_files").dropDuplicates(["file_key"]))
     ups = ups.where(F.col("target").isin(*loading.PARSERS))
     parquet_upload_rows(ups).write.parquet(f"{out}/rows")
@@ -32,14 +33,16 @@ def load_parquet_files(spark: SparkSession, warehouse: str, out: str) -> DataFra
     rows = spark.read.parquet(f"{out}/rows").join(names, "file_key")
     rows.where("record_no is null").select("file_key", "landed_at").write.parquet(f"{out}/unreadable")
     rows = rows.where("record_no is not null").withColumn("raw", csv_line_of_array(F.col("fields")))
-    write_text_files(rows.select(F.concat("stem", F.lit(".csv")).alias("out_key"), "record_no", F.col("raw").alias("line")),
-                     f"{out}/csv", "out_key", "record_no")
+    write_named_files(rows.withColumn("name", F.concat("file_key", F.lit("/"), "stem", F.lit(".csv"))),
+                      f"{out}/csv", "name", "record_no", "raw")
     records = None
     for target, parse in loading.PARSERS.items():
         mine = rows.where((F.col("target") == target) & (F.col("record_no") > 0))
         parsed = parse(mine.select(*landed.UPLOAD_KEY, "record_no", "raw", F.col("raw").alias("raw_text")))
         accepted, rejected = loading.split_rejects(parsed, target)
         accepted.write.parquet(f"{out}/{target}")
+        if into:
+            landing.append_to_table(spark.read.parquet(f"{out}/{target}"), into, loading.TARGET_TABLES[target])
         rejected.write.mode("append").parquet(f"{out}/quarantine")
         part = parsed.select(*landed.UPLOAD_KEY, "record_no", F.lit(target).alias("target"),
                              csv_fields(F.col("raw_text")).alias("fields"), "reason")
@@ -47,9 +50,9 @@ def load_parquet_files(spark: SparkSession, warehouse: str, out: str) -> DataFra
     return records
 
 
-def load_parquet_uploads(spark: SparkSession, warehouse: str) -> DataFrame:
+def load_parquet_uploads(spark: SparkSession, warehouse: str, into: str | None = None) -> DataFrame:
     """Every record of the landed Parquet files, loaded or rejected."""
-    return load_parquet_files(spark, warehouse, job_dir(spark, "parquet_uploads"))
+    return load_parquet_files(spark, warehouse, job_dir(spark, "parquet_uploads"), into)
 
 
 def _loaded_parquet(spark: SparkSession, warehouse: str, loaded: str | None, target: str) -> DataFrame:
@@ -103,8 +106,7 @@ def load_everything(spark: SparkSession, warehouse: str, out: str) -> None:
     read_table(spark, warehouse, "web_logs").write.parquet(table_path(out, "web_logs"))
     for rows in (landing.load_web_log_files(spark, warehouse), spark.read.parquet(f"{loaded}/web_logs"),
                  queue_jobs.load_queue_to_web_logs(spark, warehouse)):
-        logs = rows.withColumn("timestamp", F.date_format("event_ts", EVENT_TIME_FORMAT))
-        logs.select(WEB_LOGS.names).write.mode("append").parquet(table_path(out, "web_logs"))
+        landing.append_to_table(rows, out, "web_logs")
 
 
 def landed_activity_reports(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -95,20 +95,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
-def write_text_files(lines: DataFrame, path: str, file_col: str, order_col: str,
-                     text_col: str = "line") -> None:
-    """Write ``text_col`` lines grouped into one folder per ``file_col`` value,
-    each holding a single file with the lines in ``order_col`` order.
-
-    Rows of one output file are routed to one task; files are bounded by
-    the size of the input they came from.
-    """
-    (lines.repartition(file_col)
-     .sortWithinPartitions(file_col, order_col)
-     .select(file_col, text_col)
-     .write.mode("errorifexists").partitionBy(file_col).text(path))
-
-
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100,
                 properties: dict[str, str] | None = None) -> int:
     """Append ``df`` to a database table over JDBC, committing in batches of

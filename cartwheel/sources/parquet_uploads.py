@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,12 +11,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
-def _text(value) -> str:
-    if value is None:
-        return ""
-    if isinstance(value, float):
-        return np.format_float_positional(value, trim="0")
-    return str(value)
+log = logging.getLogger("cartwheel.sources")
+
+_WIDTHS = {16: np.float16, 32: np.float32, 64: np.float64}
+
+
+def _texts(column: pa.Array) -> list[str]:
+    """Values as text; floating-point numbers in the shortest form that gives them back in their own width."""
+    values = column.to_pylist()
+    if pa.types.is_floating(column.type):
+        number = _WIDTHS[column.type.bit_width]
+        return ["" if x is None else np.format_float_positional(number(x), trim="0") for x in values]
+    return ["" if x is None else str(x) for x in values]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,15 +37,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             try:
-                file = pq.ParquetFile(pa.BufferReader(content))
-            except (pa.ArrowException, OSError):
+                # Damage may show only on the last page, so the file is read to its end first.
+                table = pq.read_table(pa.BufferReader(content))
+            except (pa.ArrowException, OSError) as error:
+                log.warning("%s is not readable: %s", key, error)
                 yield rows(key, None, [None])
                 continue
-            yield rows(key, 0, [file.schema_arrow.names])
+            yield rows(key, 0, [table.column_names])
             done = 1
-            for part in file.iter_batches():
-                values = [[_text(x) for x in column.to_pylist()] for column in part.columns]
-                yield rows(key, done, [list(x) for x in zip(*values, strict=True)])
+            for part in table.to_batches():
+                yield rows(key, done, [list(x) for x in zip(*map(_texts, part.columns), strict=True)])
                 done += part.num_rows
 
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import make_warehouse
 
-from cartwheel.plans import warehouse
+from cartwheel.plans import landing, warehouse
+from cartwheel.sources.tables import read_table
 
 T0 = dt.datetime(2023, 8, 5)
 
@@ -18,8 +19,35 @@ def test_landed_parquet_products(spark, scratch):
     file = io.BytesIO()
     pq.write_table(pa.table({"product_id": [1, 2], "product_name": ["Mug", "Pen, red"],
                              "category": [None, "Office"], "price": [3.0, None]}), file)
-    rows = [("in/product_a.parquet", T0, 1, file.getvalue()), ("in/product_b.parquet", T0, 1, b"PAR1 cut short")]
+    damaged = bytearray(file.getvalue())
+    damaged[4:40] = b"\xff" * 36  # the first page, which only reading the values shows
+    rows = [("in/product_a.parquet", T0, 1, file.getvalue()), ("in/product_b.parquet", T0, 1, b"PAR1 cut short"),
+            ("in/product_c.parquet", T0, 1, bytes(damaged))]
     make_warehouse(spark, scratch, {"landed_parquet_files": rows})
     found = warehouse.load_parquet_uploads(spark, scratch).orderBy("record_no").collect()
     assert [(r["record_no"], r["fields"], r["reason"]) for r in found] == [
         (1, ["1", "Mug", "", "3.0"], None), (2, ["2", "Pen, red", "Office", ""], "bad_price")]
+
+
+def test_loads_append_to_existing_tables(spark, scratch):
+    def upload(price: float) -> bytes:
+        file = io.BytesIO()
+        pq.write_table(pa.table({"product_id": [1], "product_name": ["Mug"], "category": ["Home"],
+                                 "price": pa.array([price], pa.float32())}), file)
+        return file.getvalue()
+
+    rows = [("a/product_x.parquet", T0, 1, upload(19.99)), ("b/product_x.parquet", T0, 1, upload(5))]
+    csv = [("in/product_y.csv", T0, 1, "product_id,product_name,category,price\n2,Pen,Office,1.50\n"),
+           ("in/web_y.csv", T0, 1, "log_id,timestamp,customer_id,product_id,action,quantity\n7,2023-08-01 10:00:00,CUST1,PROD001,view,\n")]
+    wh = make_warehouse(spark, scratch + "/wh", {"landed_parquet_files": rows, "landed_files": csv})
+    into = make_warehouse(spark, scratch + "/into", {"products": [(9, "Old", None, None)]})
+    warehouse.load_parquet_files(spark, wh, scratch + "/out", into).collect()
+    landing.load_product_files(spark, wh, into)
+    landing.load_product_files(spark, wh, into)
+    landing.load_web_log_files(spark, wh, into)
+    prices = sorted((r.product_id, str(r.price)) for r in read_table(spark, into, "products").collect())
+    assert prices == [(1, "19.99"), (1, "5.00"), (2, "1.50"), (2, "1.50"), (9, "None")]
+    assert [r.timestamp for r in read_table(spark, into, "web_logs").collect()] == ["2023-08-01 10:00:00"]
+    for folder, price in (("a", "19.99"), ("b", "5.0")):
+        with open(f"{scratch}/out/csv/{folder}/product_x.parquet/product_x.csv") as file:
+            assert file.read() == f"product_id,product_name,category,price\n1,Mug,Home,{price}\n"

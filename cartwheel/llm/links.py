@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
@@ -81,8 +81,9 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
 
     ``hints`` has a small ``hint`` for each id, and ``possible`` tells from two hints whether
     their pair can be a link at all; other pairs are never made."""
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(buckets.join(shared, "bucket"), "buckets")
+    whole = Window.partitionBy("bucket")
+    members = stored(buckets.withColumn("n", F.count("*").over(whole)).where("n > 1").select(
+        "bucket", "id", F.min("id").over(whole).alias("least")), "buckets")
     total = members.count()
     links, labels, before = None, None, float("inf")
     for turn in range(PIVOT_ROUNDS + 1):
@@ -114,6 +115,11 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
                 one, other = (hints.select(F.col("id").alias(x), F.col("hint").alias(f"{x}_hint")) for x in "ab")
                 pairs = pairs.join(one, "a").join(other, "b").where(possible(F.col("a_hint"), F.col("b_hint"))).select("a", "b")
         found = stored(similar(pairs.distinct()).select("a", "b"), "similar")
+        if turn == 0 and not last:
+            # A bucket whose members are all linked to the first one is done with.
+            left = members.where("id != least").join(
+                found, (F.col("least") == F.col("a")) & (F.col("id") == F.col("b")), "left_anti")
+            members = stored(members.join(left.select("bucket").distinct(), "bucket", "left_semi"), "open-buckets")
         links = found if links is None else links.union(found)
         labels = components(links)
         if last:

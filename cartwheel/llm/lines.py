@@ -7,7 +7,6 @@ linked lines, the first one in the corpus stays. Characters are bytes of UTF-8 h
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,11 @@ BANDS, ROWS = 20, 4
 #: Jaccard similarity of linked lines.
 SIMILAR = 0.8
 
+#: Runs of compared lines that a task remembers for their next comparison.
+REMEMBERED = 4_000_000
+
 #: 64-bit words of a line's parity bits.
-PARITY_WORDS = 16
+PARITY_WORDS = 8
 
 _SPACES = " \t\v\f\r"
 
@@ -92,16 +94,38 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "first", "n", "bands", "hint"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @lru_cache(maxsize=256)
-    def runs(text: str) -> set[bytes]:
-        data = text.encode()
-        return {data[k:k + SHINGLE] for k in range(len(data) - SHINGLE + 1)}
+def exact_runs(text: bytes) -> np.ndarray:
+    """The distinct runs of a text in order. A run has eight bytes, so it is a 64-bit number."""
+    places = np.arange(max(len(text) - SHINGLE + 1, 0))[:, None] + np.arange(SHINGLE)
+    return distinct(np.frombuffer(text, np.uint8)[places].view(np.uint64).reshape(-1))
+
 
+def similar_runs(one: np.ndarray, other: np.ndarray) -> bool:
+    both = np.sort(np.concatenate((one, other)))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared >= SIMILAR * (len(both) - shared)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known: dict[int, np.ndarray] = {}
+    size = 0
     for batch in batches:
-        sets = zip(map(runs, batch.column(2).to_pylist()), map(runs, batch.column(3).to_pylist()), strict=True)
-        near = [len(x & y) >= SIMILAR * len(x | y) for x, y in sets]
-        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+        ids = [x.to_pylist() for x in batch.columns[:2]]
+        texts = [x.cast(pa.binary()) for x in batch.columns[2:]]
+        near = np.zeros(batch.num_rows, bool)
+        for k, pair in enumerate(zip(*ids, strict=True)):
+            sets = []
+            for own, column in zip(pair, texts):
+                if (found := known.get(own)) is None:
+                    found = exact_runs(column[k].as_py())
+                    if size > REMEMBERED:
+                        known.clear()
+                        size = 0
+                    known[own] = found
+                    size += len(found)
+                sets.append(found)
+            near[k] = similar_runs(*sets)
+        yield batch.select([0, 1]).filter(pa.array(near))
 
 
 def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +154,12 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
              .select(key.alias("doc_id"), F.posexplode(F.split(text_or_empty(text_column), "\n", -1)).alias("line", "text"))
              .where(F.translate("text", _SPACES, "") != "")
              .select("doc_id", "line", F.xxhash64("text").alias("id"), "text"))
-    unequal = lines.groupBy("id").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("text").alias("text"))
+    # One number for document and line, and the text as a key, can be aggregated without sorting.
+    place = F.col("doc_id").cast("decimal(38,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("line")
+    unequal = lines.groupBy("id", "text").agg(F.min(place.cast("decimal(38,0)")).alias("first"), F.count("*").alias("n"))
+    line = F.expr(f"cast(pmod(first, {1 << 31}) as int)")
+    unequal = unequal.select("id", F.struct(((F.col("first") - line) / F.lit(1 << 31)).cast("long").alias("doc_id"),
+                                            line.alias("line")).alias("first"), "n", "text")
     places = stored(unequal.mapInArrow(
         _signed, "id long, first struct<doc_id: long, line: int>, n long, bands array<long>, hint array<long>"), "distinct-lines")
 

@@ -89,3 +89,11 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")  # made up for the test
     found = without_repeated_lines(docs).select("rest.doc_id", "text", "n_removed").collect()
     assert sorted(map(tuple, found)) == [(1, rows[0][1], 0), (2, "first", 1), (2, rows[2][1], 0)]
+
+
+def test_very_long_lines(spark):
+    draw = random.Random(9)  # texts made up for the test
+    long = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(1_000_000))
+    texts = [long, long[:-9] + "the end!!", long[::-1], "x\n" + long[5:], "é" * 600_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in deduplicated(docs).collect()} == {0: long, 1: "", 2: texts[2], 3: "x", 4: texts[4]}

@@ -104,6 +104,8 @@ class WordwiseEncoder:
         odd = np.flatnonzero(np.logical_or.reduceat(counts == 0, at[:-1])).tolist()
         for k, x in zip(odd, self.whole([texts[k].as_py() for k in odd]), strict=True):
             out[k] = x
+        del lines, split, coded
+        pa.default_memory_pool().release_unused()
         return out
 
 

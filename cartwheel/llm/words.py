@@ -38,18 +38,12 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n of the base and of its inverse modulo 2**64."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 20)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[k] = np.cumprod(table, dtype=np.uint64)
-    return _powers[0], _powers[1]
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers 0 to n of a number modulo 2**64. They are quick to compute, and kept by no one:
+    Spark runs the tasks of other stages in the same workers."""
+    table = np.full(n + 1, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table, dtype=np.uint64, out=table)
 
 
 class Words:
@@ -73,9 +67,9 @@ class Words:
         self.starts = np.flatnonzero(starting)
         self.ends = np.flatnonzero(ending) + 1
         self.first = np.searchsorted(self.starts, at)
-        up, self._down = _power_tables(len(data))
+        self._down = _powers(pow(_BASE, -1, 1 << 64), len(data))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values(lower)[data] * up[:len(data)], out=self._sums[1:])
+        np.cumsum(_byte_values(lower)[data] * _powers(_BASE, len(data))[:-1], out=self._sums[1:])
 
     def __len__(self) -> int:
         return len(self.starts)

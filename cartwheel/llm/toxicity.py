@@ -1,10 +1,12 @@
 """Score texts for toxicity by weak supervision.
 
-Voters are lexicon entries (beginnings of words that toxic texts hold more often) and
-patterns (shouting, exclamation marks, symbols). A generative label model estimates how
-often each votes on toxic and on clean texts and how voters go together, so that those who
-say the same thing don't count twice. Its posterior labels train a linear classifier, which
-scores every text."""
+Voters are lexicon entries (words and beginnings of words that toxic texts hold more often),
+patterns (shouting, exclamation marks, symbols) and the given labels. A generative label model
+estimates how often each votes on toxic and on clean texts and how voters go together, so that
+those who say the same thing don't count twice. Its posterior labels train a linear classifier,
+which scores every text.
+
+Texts are read in slices; a very long text is a slice of its own."""
 
 from __future__ import annotations
 
@@ -16,18 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import text_bytes, text_or_empty, text_slices
+from cartwheel.llm.common import distinct, stored, text_bytes, text_or_empty, text_slices
 from cartwheel.llm.words import NO_LETTERS, Words
 
 #: Labelled texts that the model is fitted on at most, drawn by a hash of their ids.
 TRAINING_ROWS = 12_000
 
-#: Lexicon entries at most.
-LEXICON = 600
-
-#: Lengths in bytes of the word beginnings that can be lexicon entries.
+#: Lengths in bytes of the word beginnings that can be lexicon entries, beside whole words.
 STEMS = (4, 5, 6, 8)
 
+#: Least likelihood ratio (twice its logarithm) of a lexicon entry. One harmless word in 100,000
+#: reaches it by chance.
+SURPRISE = 20
+
 PATTERNS = 3
 
 
@@ -42,11 +45,11 @@ def _patterns(words: Words, at: np.ndarray) -> np.ndarray:
 
 
 def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed word beginnings, the text each stands in, and the patterns of each text."""
+    """Hashed words and word beginnings, the text each stands in, and the patterns of each text."""
     words = Words(texts, lower=True, between=NO_LETTERS)
     doc = words.texts()
     found = [words.prefixes(size) for size in STEMS]
-    return (np.concatenate([x for x, _ in found]), np.concatenate([doc[k] for _, k in found]),
+    return (np.concatenate([words.hashes(), *(x for x, _ in found)]), np.concatenate([doc, *(doc[k] for _, k in found)]),
             _patterns(words, text_bytes(texts)[1]))
 
 
@@ -59,38 +62,59 @@ class Scorer:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        stems, doc, patterns = _stems(texts)
+        doc, at, patterns = _votes(texts, self.entries)
         logit = self.bias + patterns @ self.weights[len(self.entries):]
-        if len(self.entries) and len(stems):
-            at = np.minimum(np.searchsorted(self.entries, stems), len(self.entries) - 1)
-            hit = self.entries[at] == stems
-            pairs = np.unique(np.stack([doc[hit], at[hit]]), axis=1)
-            logit += np.bincount(pairs[0], self.weights[pairs[1]], len(texts))
+        logit += np.bincount(doc, self.weights[at], len(texts))
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def lexicon(stems: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The word beginnings that stand significantly more often in toxic texts, sorted."""
-    if not toxic.any() or toxic.all():
+def _votes(texts: pa.Array, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each lexicon entry in it, once, ordered by text; and the patterns of each text."""
+    stems, doc, patterns = _stems(texts)
+    if not len(entries) or not len(stems):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), patterns
+    at = np.minimum(np.searchsorted(entries, stems), len(entries) - 1)
+    hit = entries[at] == stems
+    pairs = distinct(doc[hit] * len(entries) + at[hit])
+    return pairs // len(entries), pairs % len(entries), patterns
+
+
+def lexicon(texts: DataFrame) -> np.ndarray:
+    """The words and word beginnings that stand significantly more often in toxic texts, sorted.
+
+    ``texts`` has text and toxic. Texts are counted on the executors; only the entries come back."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            stems, doc, _ = _stems(batch.column(0))
+            toxic = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
+            order = np.lexsort((stems, doc))
+            stems, doc = stems[order], doc[order]
+            once = np.append(True, (stems[1:] != stems[:-1]) | (doc[1:] != doc[:-1]))[:len(stems)]
+            every, place = np.unique(stems[once], return_inverse=True)
+            bad = np.bincount(place, toxic[doc[once]], len(every)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(every.view(np.int64)), pa.array(bad), pa.array(np.bincount(place, minlength=len(every)) - bad)],
+                names=["stem", "bad", "good"])
+
+    toxic, clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not toxic or not clean:
         return np.zeros(0, np.uint64)
-    every, counts = np.unique(np.concatenate(stems), return_counts=True)
-    bad = np.zeros(len(every))
-    some, often = np.unique(np.concatenate([x for x, y in zip(stems, toxic, strict=True) if y]), return_counts=True)
-    bad[np.searchsorted(every, some)] = often
-    good = counts - bad
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    strength = odds / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
-    chosen = np.flatnonzero((strength > 2) & (odds > 2) & (bad >= 3))
-    return np.sort(every[chosen[np.argsort(-strength[chosen], kind="stable")[:LEXICON]]])
-
-
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, turns: int = 15, trust: float = 0.97) -> np.ndarray:
+    both = F.col("bad") + F.col("good")
+    surprise = 2 * (F.col("bad") * F.log(F.col("bad") * (toxic + clean) / (both * toxic))
+                    + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") * (toxic + clean) / (both * clean))).otherwise(0))
+    chosen = (texts.select("text", "toxic").mapInArrow(counts, "stem long, bad long, good long")
+              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+              .where((F.col("bad") * clean > 5 * F.col("good") * toxic) & (surprise > SURPRISE)).select("stem").toArrow())
+    return np.sort(chosen.column(0).to_numpy().astype(np.int64).view(np.uint64))
+
+
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, turns: int = 15) -> np.ndarray:
     """How likely each text is toxic, by expectation maximisation over the voters' rates.
 
-    Given labels are one more voter, right with probability ``trust``. A voter's say is
+    The given labels are one more voter, at first taken to be nearly right. Their rates are
+    estimated from what the others say, as they would else confirm themselves. A voter's say is
     divided by its correlation with the others, estimated within each class."""
-    said = np.where(labels, np.log(trust / (1 - trust)), -np.log(trust / (1 - trust)))
-    belief = np.where(labels, trust, 1 - trust)
+    belief = np.where(labels, 0.97, 0.03)
     votes = votes.astype(np.float32)
     for _ in range(turns):
         rates, shared = [], 0
@@ -105,14 +129,18 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, turns: int = 15, tru
         bad, good = rates
         yes, no = np.log(bad / good), np.log((1 - bad) / (1 - good))
         prior = np.clip(belief.mean(), 1e-4, 1 - 1e-4)
-        logit = np.log(prior / (1 - prior)) + said + votes @ ((yes - no) * share) + (no * share).sum()
+        logit = np.log(prior / (1 - prior)) + votes @ ((yes - no) * share) + (no * share).sum()
+        others = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+        right, wrong = ((weight @ labels + 1) / (weight.sum() + 2) for weight in (others, 1 - others))
+        logit += np.where(labels, np.log(right / wrong), np.log((1 - right) / (1 - wrong)))
         belief = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return belief
 
 
 def linear_weights(features: np.ndarray, target: np.ndarray, turns: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient descent."""
-    x = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
+    x = np.ones((features.shape[0], features.shape[1] + 1), np.float32)
+    x[:, :-1] = features
     step = 4 / max(float((x**2).sum(1).mean()), 1.0)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for turn in range(turns):
@@ -124,33 +152,36 @@ def linear_weights(features: np.ndarray, target: np.ndarray, turns: int = 400, p
     return weights[:-1].astype(float), float(weights[-1])
 
 
-def fitted(labelled: DataFrame) -> Scorer:
-    """Fit a scorer on (id, text, toxic), using ``TRAINING_ROWS`` rows at most."""
-    chosen = labelled.orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+def fitted(texts: DataFrame, labels: DataFrame) -> Scorer:
+    """Fit a scorer on texts (id, text) and labels (id, toxic), using ``TRAINING_ROWS`` labels at most.
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            stems, doc, patterns = _stems(batch.column(1))
-            order = np.argsort(doc, kind="stable")
-            cuts = np.searchsorted(doc[order], np.arange(batch.num_rows + 1))
-            own = [np.unique(stems[order[a:b]]).tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(2), pa.array(own, pa.binary()), pa.array([x.tobytes() for x in patterns], pa.binary())],
-                names=["toxic", "stems", "patterns"])
+    Only the texts of the drawn labels leave the scan. Labels without an id or a text are of no use;
+    an id with several labels is toxic if one of them says so. Without any labels all texts score low."""
+    drawn = (labels.where("id is not null and toxic is not null").orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+             .groupBy("id").agg(F.max("toxic").alias("toxic")))
+    sample = stored(texts.select("id", text_or_empty().alias("text")).join(F.broadcast(drawn), "id").select("text", "toxic"),
+                    "toxicity")
+    entries = lexicon(sample)
 
-    ids = chosen.select("id")
-    rows = (labelled.join(F.broadcast(ids), "id", "left_semi").select("id", "text", "toxic")
-            .mapInArrow(features, "toxic boolean, stems binary, patterns binary").collect())
-    if not rows:
+    def votes_cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            doc, at, patterns = _votes(batch.column(0), entries)
+            cuts = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            every = [np.append(at[a:b], len(entries) + np.flatnonzero(own)).astype(np.int32)
+                     for a, b, own in zip(cuts, cuts[1:], patterns)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(every, pa.list_(pa.int32()))], names=["toxic", "votes"])
+
+    rows = sample.mapInArrow(votes_cast, "toxic boolean, votes array<int>").toArrow().combine_chunks()
+    if not rows.num_rows:
         return Scorer(np.zeros(0, np.uint64), np.zeros(PATTERNS), -4.0)
-    toxic = np.array([r.toxic for r in rows])
-    stems = [np.frombuffer(r.stems, np.uint64) for r in rows]
-    entries = lexicon(stems, toxic)
-    votes = np.zeros((len(rows), len(entries) + PATTERNS), bool)
-    for k, own in enumerate(stems):
-        votes[k, :len(entries)] = np.isin(entries, own, assume_unique=True)
-        votes[k, len(entries):] = np.frombuffer(rows[k].patterns, bool)
-    return Scorer(entries, *linear_weights(votes, posterior_labels(votes, toxic)))
+    votes = np.zeros((rows.num_rows, len(entries) + PATTERNS), bool)
+    for k, own in enumerate(rows["votes"]):
+        votes[k, own.as_py()] = True
+    toxic = np.asarray(rows["toxic"].to_numpy(), bool)
+    one, group, size = np.unique(np.packbits(votes, axis=0), axis=1, return_index=True, return_inverse=True, return_counts=True)[1:]
+    votes = votes[:, one]  # voters that always agree are one voter, whose weight they share
+    weights, bias = linear_weights(votes, posterior_labels(votes, toxic))
+    return Scorer(entries, (weights / size)[group.ravel()], bias)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -174,8 +205,8 @@ def scored(docs: DataFrame, scorer: Scorer, id_column: str = "doc_id", text_colu
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labels."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
-    known = docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out(F.col("doc_id")))
-    scorer = fitted(known.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"), (F.col("toxic") == 1).alias("toxic")))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
+    scorer = fitted(docs.select(F.col("doc_id").alias("id"), "text"),
+                    labels.select(F.col("doc_id").alias("id"), (F.col("toxic") == 1).alias("toxic")))
     return scored(docs, scorer).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                        (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -30,7 +30,7 @@ def product_number(code: Column | str, width: int | None = 3) -> Column:
     """
     code = _col(code)
     if width is None:
-        digits = F.regexp_extract(F.trim(code), r"([0-9]+)$", 1)
+        digits = F.regexp_extract(F.trim(code), r"([0-9]+)\z", 1)
         return F.when(digits != "", digits.try_cast("int"))
     tail = F.trim(F.right(code, F.lit(width)))
     return F.when(tail.rlike(INTEGER_TEXT), tail.try_cast("int"))

@@ -1,12 +1,12 @@
 """The activity table, aggregated before the customer join.
 
-Catalyst never moves an aggregate below a join. When the customer file is
-too large to broadcast, joining every log row to it means shuffling the
-whole log table on customer_id, with a hot customer's rows all landing in
-one partition. Reports need only additive measures, so the logs are first
-joined to the (bounded, broadcast) catalog on the map side, then aggregated
-per customer and report key, and only those rows are shuffled to meet the
-customer file. A hot customer shrinks to one row per key before the shuffle.
+Catalyst never moves an aggregate below a join. The customer file grows with the
+data, and joining every log row to it means shuffling the whole log table on
+customer_id, with a hot customer's rows all landing in one partition. Reports need
+only additive measures, so the logs are first joined to the catalog, which Spark
+broadcasts while it is small, then aggregated per customer and report key, and only
+those rows are shuffled to meet the customer file. A hot customer shrinks to one row
+per key before the shuffle.
 
 A customer id loaded twice still doubles its rows: the join repeats each
 aggregated row once per customer row, and every measure is a sum.
@@ -19,15 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from cartwheel.schemas import MONEY
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "phone")
 
 
 def preaggregated_activity(logs: DataFrame, products: DataFrame, customers: DataFrame,
-                           dims: Sequence[str],
-                           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                           dims: Sequence[str]) -> DataFrame:
     """Weighted activity rows: ``customer_id``, ``dims`` and the measures
     ``_n`` (activity rows), ``_qty`` (sum of quantity), ``_amount`` (sum of
     quantity x price), ``_first`` and ``_last`` (event time range).
@@ -42,7 +40,7 @@ def preaggregated_activity(logs: DataFrame, products: DataFrame, customers: Data
         logs = logs.withColumn("event_date", F.to_date("event_ts"))
     if "event_hour" in row_dims:
         logs = logs.withColumn("event_hour", F.hour("event_ts"))
-    priced = logs.join(bounded_broadcast(products, max_broadcast_rows), "product_id")
+    priced = logs.join(products, "product_id")
     partial = priced.groupBy("customer_id", *row_dims).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("quantity").alias("_qty"),

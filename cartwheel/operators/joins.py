@@ -1,8 +1,8 @@
 """The star join of logs with the product catalog and the customer file.
 
-Dimension sides are broadcast only after their row count has been checked
-against a bound; past it the join falls back to a shuffle (sort-merge) join,
-where adaptive execution splits partitions of hot customers.
+The joins carry no hints: Spark broadcasts a dimension whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one, where adaptive
+execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,52 +12,25 @@ from pyspark.sql import functions as F
 
 from cartwheel.schemas import ACTIVITY_COLUMNS, MONEY
 
-# Largest dimension, in rows, that is shipped whole to every task. A catalog
-# row is at most a few hundred bytes, so this keeps a broadcast near 100 MB.
-BROADCAST_MAX_ROWS = 300_000
-
-
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, counting at most
-    ``max_rows + 1`` of them. On an unfiltered Parquet table the count reads
-    no column data, only row-group metadata."""
-    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      rows_of: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The bound is proven by counting at most ``max_rows + 1`` rows of
-    ``rows_of`` (default ``df`` itself); pass the base table when ``df`` is
-    derived from it by projections, filters or ``distinct`` so the check
-    never runs the derivation. Larger sides are returned unmarked and joined
-    with a shuffle instead.
-    """
-    return F.broadcast(df) if fits(rows_of if rows_of is not None else df, max_rows) else df
-
-
-def join_products(logs: DataFrame, products: DataFrame,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_products(logs: DataFrame, products: DataFrame) -> DataFrame:
     """Every conformed log with each catalog row of its product number.
 
     Null and unknown product numbers drop out; a product id loaded twice
     yields two rows. Columns: the six log columns, then product_name,
     category and price.
     """
-    joined = logs.join(bounded_broadcast(products, max_broadcast_rows), "product_id")
+    joined = logs.join(products, "product_id")
     return joined.select("log_id", "event_ts", "customer_id", "product_id",
                          "action", "quantity", "product_name", "category", "price")
 
 
-def purchase_details(logs: DataFrame, products: DataFrame,
-                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def purchase_details(logs: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases with their product details, ordered by product name.
 
     ``log_id`` and ``event_ts`` break ties so that a hot product name still
     spreads over several range partitions of the sort.
     """
-    rows = join_products(purchases_only(logs), products, max_broadcast_rows)
+    rows = join_products(purchases_only(logs), products)
     return rows.orderBy("product_name", "log_id", "event_ts")
 
 
@@ -71,43 +44,31 @@ def views_only(df: DataFrame) -> DataFrame:
     return df.where(F.col("action") == "view")
 
 
-def line_sales(logs: DataFrame, products: DataFrame,
-               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def line_sales(logs: DataFrame, products: DataFrame) -> DataFrame:
     """One ``(sales, product_id, product_name)`` row per purchase line, priced
     from the catalog before any customer join: sales = price x quantity."""
-    p = bounded_broadcast(products.select("product_id", "product_name", "price"),
-                          max_broadcast_rows, rows_of=products)
+    p = products.select("product_id", "product_name", "price")
     rows = purchases_only(logs).select("product_id", "quantity").join(p, "product_id")
     return rows.select((F.col("price") * F.col("quantity")).cast(MONEY).alias("sales"),
                        "product_id", "product_name")
 
 
-def denormalize(logs: DataFrame, products: DataFrame, customers: DataFrame,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                broadcast_customers: bool | None = None) -> DataFrame:
+def denormalize(logs: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The activity table: each log with its product and customer rows.
 
     Inner joins on the integer product number and on the exact customer code;
     repeated dimension keys multiply rows. Thirteen columns in activity order,
     one ``product_id``. The fact table stays on the streamed side of both
-    joins. ``broadcast_customers`` passes on a size check the caller already
-    made.
+    joins.
     """
-    if broadcast_customers is None:
-        customer_side = bounded_broadcast(customers, max_broadcast_rows)
-    else:
-        customer_side = F.broadcast(customers) if broadcast_customers else customers
-    joined = (logs
-              .join(bounded_broadcast(products, max_broadcast_rows), "product_id")
-              .join(customer_side, "customer_id"))
+    joined = logs.join(products, "product_id").join(customers, "customer_id")
     return joined.select(*ACTIVITY_COLUMNS)
 
 
-def product_sales_by_number(logs: DataFrame, products: DataFrame,
-                            max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def product_sales_by_number(logs: DataFrame, products: DataFrame) -> DataFrame:
     """``(product_id, product_sales)``: per product number, the sum of price x
     quantity over purchases joined to the catalog only."""
-    return (line_sales(logs, products, max_broadcast_rows)
+    return (line_sales(logs, products)
             .groupBy("product_id")
             .agg(F.sum("sales").cast(MONEY).alias("product_sales")))
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import product_code, product_number
-from cartwheel.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def _distinct_rows(df: DataFrame):
@@ -39,8 +38,7 @@ def repeated_dimension_keys(products: DataFrame, customers: DataFrame) -> DataFr
         repeated_keys(customers, "customer_id", "customers"))
 
 
-def unmatched_log_keys(logs: DataFrame, products: DataFrame, customers: DataFrame,
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def unmatched_log_keys(logs: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """``(product_matched, customer_matched, n_logs, n_purchases)``.
 
     Logs are first counted per (customer, product number), so a hot customer
@@ -50,12 +48,8 @@ def unmatched_log_keys(logs: DataFrame, products: DataFrame, customers: DataFram
     per_key = (logs.groupBy("customer_id", "product_id")
                .agg(F.count(F.lit(1)).alias("n_logs"),
                     F.count_if(F.col("action") == "purchase").alias("n_purchases")))
-    product_keys = bounded_broadcast(
-        products.select("product_id").distinct().withColumn("p_hit", F.lit(True)),
-        max_broadcast_rows, rows_of=products)
-    customer_keys = bounded_broadcast(
-        customers.select("customer_id").distinct().withColumn("c_hit", F.lit(True)),
-        max_broadcast_rows, rows_of=customers)
+    product_keys = products.select("product_id").distinct().withColumn("p_hit", F.lit(True))
+    customer_keys = customers.select("customer_id").distinct().withColumn("c_hit", F.lit(True))
     flagged = (per_key.join(product_keys, "product_id", "left")
                .join(customer_keys, "customer_id", "left"))
     return (flagged.groupBy(F.coalesce("p_hit", F.lit(False)).alias("product_matched"),

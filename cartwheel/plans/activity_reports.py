@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import conform, joins, quality, ranking, reports
 from cartwheel.operators.activity import preaggregated_activity
-from cartwheel.operators.joins import BROADCAST_MAX_ROWS
-from cartwheel.schemas import ACTIVITY, ACTIVITY_COLUMNS, MONEY
+from cartwheel.schemas import ACTIVITY, ACTIVITY_COLUMNS, LOG_COLUMNS, MONEY
 from cartwheel.session import job_dir
 from cartwheel.sources.tables import read_table
 
@@ -32,20 +31,10 @@ def activity_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return joins.denormalize(*read_inputs(spark, warehouse))
 
 
-def activity_for(spark: SparkSession, warehouse: str, dims: list[str],
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The activity a report over ``dims`` needs.
-
-    With a customer file small enough to broadcast, the row-level activity
-    table (no shuffle before the report's own aggregate). Otherwise logs are
-    aggregated per customer and ``dims`` before they are shuffled to the
-    customer join (see ``operators.activity``).
-    """
-    logs, products, customers = read_inputs(spark, warehouse)
-    if joins.fits(customers, max_broadcast_rows):
-        return joins.denormalize(logs, products, customers, max_broadcast_rows,
-                                 broadcast_customers=True)
-    return preaggregated_activity(logs, products, customers, dims, max_broadcast_rows)
+def activity_for(spark: SparkSession, warehouse: str, dims: list[str]) -> DataFrame:
+    """The activity a report over ``dims`` needs: logs aggregated per customer and
+    ``dims`` before they meet the customer file (see ``operators.activity``)."""
+    return preaggregated_activity(*read_inputs(spark, warehouse), dims)
 
 
 # -- the activity table and its row-level views -------------------------------
@@ -64,6 +53,20 @@ def web_log_rejects(spark: SparkSession, warehouse: str, quarantine: str | None
     return spark.read.schema(rejects.schema).parquet(target)
 
 
+def clean_web_logs(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
+    """Web logs with misspelt ids, times and actions repaired and exact repeats dropped, so that
+    reports count each action once, for the right product and customer.
+
+    Writes the cleaned table to ``out/web_logs`` and returns it from there. Rows beyond repair go
+    to ``out/quarantine`` as they were, with the reason."""
+    out = out or job_dir(spark, "clean_web_logs")
+    logs = conform.repaired_logs(read_table(spark, warehouse, "web_logs"))
+    logs.where("reason is not null").select("raw.*", "reason").write.parquet(f"{out}/quarantine")
+    cleaned = logs.where("reason is null").select(*LOG_COLUMNS).distinct()
+    cleaned.write.parquet(f"{out}/web_logs")
+    return spark.read.schema(cleaned.schema).parquet(f"{out}/web_logs")
+
+
 def build_activity_table(spark: SparkSession, warehouse: str, target: str | None = None,
                          partition_by_date: bool = False) -> DataFrame:
     """Write the activity table as Parquet and return it read back.
@@ -120,22 +123,19 @@ def activity_with_product_sales(spark: SparkSession, warehouse: str) -> DataFram
 
 # -- reports -------------------------------------------------------------------
 
-def action_counts(spark: SparkSession, warehouse: str,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def action_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Activity rows per exact action text, most frequent first."""
-    return reports.action_counts(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    return reports.action_counts(activity_for(spark, warehouse, ["action"]))
 
 
-def action_share(spark: SparkSession, warehouse: str,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def action_share(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each action's percentage of the activity rows with an action."""
-    return reports.action_share(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    return reports.action_share(activity_for(spark, warehouse, ["action"]))
 
 
-def total_sales(spark: SparkSession, warehouse: str,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def total_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """The sum of all purchase amounts in the activity table."""
-    return reports.total_sales(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    return reports.total_sales(activity_for(spark, warehouse, ["action"]))
 
 
 def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -144,152 +144,131 @@ def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.product_sales(logs, products, joins.line_sales(logs, products))
 
 
-def revenue_by_product(spark: SparkSession, warehouse: str,
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def revenue_by_product(spark: SparkSession, warehouse: str) -> DataFrame:
     """Purchase revenue per product number, ascending by product."""
     return reports.revenue_by_product(
-        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "product_id"]))
 
 
-def revenue_by_category(spark: SparkSession, warehouse: str,
-                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def revenue_by_category(spark: SparkSession, warehouse: str) -> DataFrame:
     """Purchase revenue per category text, ascending, null first."""
     return reports.revenue_by_category(
-        activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "category"]))
 
 
-def spend_by_customer(spark: SparkSession, warehouse: str,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def spend_by_customer(spark: SparkSession, warehouse: str) -> DataFrame:
     """Purchase amount per customer code."""
-    return reports.spend_by_customer(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    return reports.spend_by_customer(activity_for(spark, warehouse, ["action"]))
 
 
-def top_products(spark: SparkSession, warehouse: str, k: int = 1,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def top_products(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
     """The ``k`` products with the highest revenue."""
     by_product = reports.revenue_by_product(
-        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "product_id"]))
     return ranking.top_k(by_product, "total_sale", ["product_id"], k)
 
 
-def top_customers(spark: SparkSession, warehouse: str, k: int = 10,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def top_customers(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
     """The ``k`` customers who spent the most."""
-    spend = reports.spend_by_customer(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    spend = reports.spend_by_customer(activity_for(spark, warehouse, ["action"]))
     return ranking.top_k(spend, "total_purchase", ["customer_id"], k)
 
 
-def top_categories(spark: SparkSession, warehouse: str, k: int = 1,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def top_categories(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
     """The ``k`` categories with the highest revenue."""
-    activity = activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows)
+    activity = activity_for(spark, warehouse, ["action", "category"])
     by_category = reports.revenue_by_category(activity) \
         .withColumnRenamed("total_sale_by_category", "revenue")
     return ranking.top_k(by_category, "revenue", ["category"], k)
 
 
-def top_customers_named(spark: SparkSession, warehouse: str, k: int = 10,
-                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def top_customers_named(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
     """The ``k`` biggest spenders with their names."""
     spend = reports.spend_by_named_customer(
-        activity_for(spark, warehouse, ["action", "first_name", "last_name"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "first_name", "last_name"]))
     return ranking.top_k(spend, "total_spending",
                          ["customer_id", "first_name", "last_name"], k)
 
 
-def _with_product_sales(spark: SparkSession, warehouse: str, dims: list[str],
-                        max_broadcast_rows: int) -> DataFrame:
+def _with_product_sales(spark: SparkSession, warehouse: str, dims: list[str]) -> DataFrame:
     """Activity (row-level or pre-aggregated over ``dims``) with the total
     sales of each row's product; products without a purchase drop out."""
     logs, products, _ = read_inputs(spark, warehouse)
-    activity = activity_for(spark, warehouse, dims + ["product_id"], max_broadcast_rows)
+    activity = activity_for(spark, warehouse, dims + ["product_id"])
     return activity.join(joins.product_sales_by_number(logs, products), "product_id")
 
 
-def top_categories_weighted(spark: SparkSession, warehouse: str, k: int = 1,
-                            max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def top_categories_weighted(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
     """Top category where every activity row adds its product's total sales."""
-    weighted = _with_product_sales(spark, warehouse, ["category"], max_broadcast_rows)
+    weighted = _with_product_sales(spark, warehouse, ["category"])
     return ranking.top_k(reports.weighted_category_revenue(weighted), "revenue", ["category"], k)
 
 
-def top_customers_weighted(spark: SparkSession, warehouse: str, k: int = 10,
-                           max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def top_customers_weighted(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
     """Top customers where each action adds that product's total sales."""
-    weighted = _with_product_sales(spark, warehouse, ["first_name", "last_name"],
-                                   max_broadcast_rows)
+    weighted = _with_product_sales(spark, warehouse, ["first_name", "last_name"])
     spending = reports.weighted_customer_spending(weighted)
     return ranking.top_k(spending, "total_spending",
                          ["customer_id", "first_name", "last_name"], k)
 
 
-def distinct_viewers(spark: SparkSession, warehouse: str,
-                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def distinct_viewers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Customer codes with at least one matched view."""
-    return reports.distinct_viewers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    return reports.distinct_viewers(activity_for(spark, warehouse, ["action"]))
 
 
-def unique_customers(spark: SparkSession, warehouse: str,
-                     max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def unique_customers(spark: SparkSession, warehouse: str) -> DataFrame:
     """The number of distinct customers with a matched view."""
-    return reports.unique_customers(activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+    return reports.unique_customers(activity_for(spark, warehouse, ["action"]))
 
 
-def approx_unique_viewers(spark: SparkSession, warehouse: str,
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def approx_unique_viewers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Estimated distinct viewers (exact when the estimate is small)."""
     return reports.approx_unique_viewers(
-        activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action"]))
 
 
-def approx_viewers_per_product(spark: SparkSession, warehouse: str,
-                               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def approx_viewers_per_product(spark: SparkSession, warehouse: str) -> DataFrame:
     """Estimated distinct viewers per viewed product."""
     return reports.approx_viewers_per_product(
-        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "product_id"]))
 
 
-def product_funnel(spark: SparkSession, warehouse: str,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def product_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
     """Views, cart additions, purchases, units and revenue per product."""
     return reports.product_funnel(
-        activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "product_id"]))
 
 
-def category_funnel(spark: SparkSession, warehouse: str,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def category_funnel(spark: SparkSession, warehouse: str) -> DataFrame:
     """Views, cart additions, purchases, units and revenue per category."""
     return reports.category_funnel(
-        activity_for(spark, warehouse, ["action", "category"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "category"]))
 
 
-def customer_activity_summary(spark: SparkSession, warehouse: str,
-                              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def customer_activity_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Actions by kind, spend and first and last event per customer."""
     return reports.customer_activity_summary(
-        activity_for(spark, warehouse, ["action"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action"]))
 
 
-def daily_activity_rollup(spark: SparkSession, warehouse: str,
-                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def daily_activity_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Actions, visitors, purchases and revenue per event date."""
     return reports.daily_activity(
-        activity_for(spark, warehouse, ["action", "event_date"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "event_date"]))
 
 
-def hourly_action_mix(spark: SparkSession, warehouse: str,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def hourly_action_mix(spark: SparkSession, warehouse: str) -> DataFrame:
     """Activity rows per hour of the day and action: when visitors browse
     and when they buy."""
     return reports.hourly_action_mix(
-        activity_for(spark, warehouse, ["action", "event_hour"], max_broadcast_rows))
+        activity_for(spark, warehouse, ["action", "event_hour"]))
 
 
-def product_sales_gap(spark: SparkSession, warehouse: str,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def product_sales_gap(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per product number: sales before and after the customer join."""
     logs, products, _ = read_inputs(spark, warehouse)
-    activity = activity_for(spark, warehouse, ["action", "product_id"], max_broadcast_rows)
+    activity = activity_for(spark, warehouse, ["action", "product_id"])
     return reports.product_sales_gap(joins.product_sales_by_number(logs, products), activity)
 
 

@@ -123,6 +123,19 @@ SELECT * FROM (
          END AS reason
   FROM web_logs) WHERE reason IS NOT NULL"""
 
+CLEAN_WEB_LOGS_SQL = r"""
+SELECT DISTINCT * FROM (
+  SELECT log_id,
+         CASE WHEN regexp_full_match(trim("timestamp"), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(replace(trim("timestamp"), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS event_ts,
+         translate(trim(customer_id), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS customer_id,
+         TRY_CAST(nullif(regexp_extract(trim(product_id), '[0-9]+$'), '') AS INTEGER) AS product_id,
+         translate(trim(action), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ-', 'abcdefghijklmnopqrstuvwxyz_') AS action,
+         quantity
+  FROM web_logs)
+WHERE event_ts IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  AND action IN ('view', 'add_to_cart', 'purchase')"""
+
 LOGS_WITH_PRODUCTS_SQL = "WITH " + LOGS_SQL + """
 SELECT l.log_id, l.event_ts, l.customer_id, l.product_id, l.action, l.quantity,
        p.product_name, p.category, p.price

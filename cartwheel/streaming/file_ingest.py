@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators import loading
-from cartwheel.operators.joins import bounded_broadcast
 from cartwheel.sources import landed
 from cartwheel.streaming.runner import batch_ids, write_batch
 
@@ -40,7 +39,7 @@ def ingest_batch(out: str):
             # ignores its own partial ledger (partition pruned on batch_id).
             ledger = spark.read.parquet(f"{out}/ledger")
             seen = ledger.where(F.col("batch_id") != batch_id).select(*landed.UPLOAD_KEY)
-            ups = ups.join(bounded_broadcast(seen, rows_of=ledger), landed.UPLOAD_KEY, "left_anti")
+            ups = ups.join(seen, landed.UPLOAD_KEY, "left_anti")
         routed = landed.with_route(ups)
         routed = routed.withColumn("target", ingest_target(routed)).persist()
         try:

@@ -3,6 +3,7 @@ tables, invariants between reports, result order, and approximate counts."""
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
@@ -30,6 +31,7 @@ CHECKED = {
     "preview_activity": (act.preview_activity, sql.PREVIEW_ACTIVITY_SQL),
     "conform_web_logs": (act.conform_web_logs, sql.CONFORM_WEB_LOGS_SQL),
     "web_log_rejects": (act.web_log_rejects, sql.WEB_LOG_REJECTS_SQL),
+    "clean_web_logs": (act.clean_web_logs, sql.CLEAN_WEB_LOGS_SQL),
     "logs_with_products": (act.logs_with_products, sql.LOGS_WITH_PRODUCTS_SQL),
     "purchase_details": (act.purchase_details, sql.PURCHASE_DETAILS_SQL),
     "line_sales": (act.line_sales, sql.LINE_SALES_SQL),
@@ -72,7 +74,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
     check_against_sql(spark, name, odd)
 
 
-PREAGGREGATED = ["action_counts", "action_share", "total_sales", "revenue_by_product",
+SHUFFLED = ["action_counts", "action_share", "total_sales", "revenue_by_product",
                  "revenue_by_category", "spend_by_customer", "top_products", "top_customers",
                  "top_categories", "top_customers_named", "distinct_viewers", "unique_customers",
                  "product_funnel", "category_funnel", "customer_activity_summary",
@@ -81,18 +83,22 @@ PREAGGREGATED = ["action_counts", "action_share", "total_sales", "revenue_by_pro
                  "top_customers_weighted"]
 
 
-@pytest.mark.parametrize("name", PREAGGREGATED)
+@pytest.fixture
+def large_dimensions(spark):
+    """Make every table count as too large to broadcast."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", SHUFFLED)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_preaggregated_path_matches_sql(spark, request, folder, name):
-    # A bound of 0 rows makes the customer file count as too large to
-    # broadcast, so logs are aggregated before the customer join.
-    path = request.getfixturevalue(folder)
-    job, query = CHECKED[name]
-    df = job(spark, path, max_broadcast_rows=0)
-    got = [tuple(r) for r in df.collect()]
-    cols, want = duck_rows(query, path)
-    assert df.columns == cols
-    assert same_rows(got, want), diff(got, want)
+def test_shuffled_joins_match_sql(spark, request, large_dimensions, folder, name):
+    check_against_sql(spark, name, request.getfixturevalue(folder))
 
 
 # A hand-worked fixture: row 9 is a purchase without quantity, row 10 has an
@@ -230,7 +236,7 @@ def test_approximate_viewers_zero_without_views(spark, hand):
     assert rows(reports.approx_viewers_per_product(no_views)) == []
 
 
-def test_hot_customer_gives_the_same_reports_on_both_paths(spark, tmp_path_factory):
+def test_hot_customer(spark, tmp_path_factory):
     # Made-up logs in which one customer holds a third of all rows, with a
     # customer id loaded twice and some unknown customers.
     import random
@@ -251,9 +257,29 @@ def test_hot_customer_gives_the_same_reports_on_both_paths(spark, tmp_path_facto
                  "top_customers_named", "top_categories_weighted", "daily_activity_rollup"]:
         job, query = CHECKED[name]
         cols, want = duck_rows(query, folder)
-        for bound in (0, 300_000):
-            got = rows(job(spark, folder, max_broadcast_rows=bound))
-            assert same_rows(got, want), (name, bound, diff(got, want))
+        got = rows(job(spark, folder))
+        assert same_rows(got, want), (name, diff(got, want))
+
+
+def test_cleaned_logs(spark, tmp_path_factory, scratch):
+    # Made-up logs with misspelt values; row 1 comes three times in different spellings.
+    logs = [(1, "2023-08-02 10:00:01", "CUST1", "PROD1001", "add_to_cart", 2),
+            (1, " 2023-08-02T10:00:01 ", "cust1 ", " prod1001", "Add-To-Cart ", 2),
+            (1, "2023-08-02 10:00:01", "CUST1", "P-1001", "add_to_cart", 2),
+            (1, "2023-08-02 10:00:01", "CUST1", "PROD1001", "view", None),
+            (2, "2023-02-30 10:00:01", "CUST1", "PROD001", "view", None),
+            (3, "2023-08-02 10:00:01", None, "PROD001", "view", None),
+            (4, "2023-08-02 10:00:01", "CUST1", "PROD99999999999", "view", None),
+            (5, "2023-08-02 10:00:01", "CUST1", "PROD1\n", "view", None),
+            (6, "2023-08-02 10:00:01", "CUST1", "PROD001", None, None),
+            (7, None, None, None, "refund", 1)]
+    folder = make_warehouse(spark, str(tmp_path_factory.mktemp("misspelt")), {"web_logs": logs, "products": [], "customers": []})
+    got = rows(act.clean_web_logs(spark, folder, scratch + "/clean"))
+    time = dt.datetime(2023, 8, 2, 10, 0, 1)
+    assert same_rows(got, [(1, time, "CUST1", 1001, "add_to_cart", 2), (1, time, "CUST1", 1001, "view", None)])
+    aside = rows(spark.read.parquet(scratch + "/clean/quarantine"))
+    reasons = ["bad_time", "no_customer", "bad_product", "bad_product", "bad_action", "bad_time"]
+    assert same_rows(aside, [(*log, why) for log, why in zip(logs[4:], reasons, strict=True)])
 
 
 def test_activity_table_partitioned_by_date(spark, odd, scratch):

@@ -285,3 +285,31 @@ def abandoned_carts(logs: DataFrame) -> DataFrame:
             .groupBy("customer_id", "product_id")
             .agg(F.count("*").alias("additions"), F.sum("quantity").cast("long").alias("units"),
                  F.min("event_ts").alias("first_added"), F.max("event_ts").alias("last_added")))
+
+
+def sum_at_price_of_the_time(purchases: DataFrame, history: DataFrame) -> DataFrame:
+    """``(product_id, purchases, units, sales)`` with each purchase at the price that held then.
+
+    ``purchases`` has one row per product and ``event_ts`` with ``purchases`` and ``units``;
+    ``history`` has ``valid_from`` (null: from the start) and ``price``, once per product and time.
+
+    The price at the start of each day with purchases is looked up first. Purchases then need only
+    the listings of their own day, so the purchases of a hot product are spread over its days.
+    """
+    def with_last_price(rows: DataFrame, *keys: str) -> DataFrame:
+        # At equal times a listing comes first. The struct keeps a listing without a price.
+        order = Window.partitionBy(*keys).orderBy(F.col("at").asc_nulls_first(), F.col("listing").isNull())
+        return rows.withColumn("listing", F.last("listing", ignorenulls=True).over(order))
+
+    listings = history.select("product_id", F.to_date("valid_from").alias("day"), F.col("valid_from").alias("at"),
+                              F.struct("price").alias("listing"))
+    sold = purchases.withColumn("day", F.to_date("event_ts")).withColumnRenamed("event_ts", "at")
+    days = sold.select("product_id", "day").distinct().select(
+        "product_id", "day", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(True).alias("opening"))
+    openings = with_last_price(days.unionByName(listings, allowMissingColumns=True), "product_id").where("opening")
+    rows = (sold.unionByName(openings.drop("opening"), allowMissingColumns=True)
+            .unionByName(listings.where("day is not null"), allowMissingColumns=True))
+    priced = with_last_price(rows, "product_id", "day").where("purchases is not null")
+    return priced.groupBy("product_id").agg(
+        F.sum("purchases").alias("purchases"), F.sum("units").alias("units"),
+        F.sum(F.col("units").cast("decimal(20,0)") * F.col("listing.price")).cast(MONEY).alias("sales"))

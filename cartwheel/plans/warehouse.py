@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csvtext import csv_fields
-from cartwheel.operators import conform, loading
+from cartwheel.operators import conform, joins, loading, reports
 from cartwheel.plans import activity_reports as activity
 from cartwheel.plans import landing, queue_jobs
 from cartwheel.schemas import CUSTOMERS, MONEY, PRODUCTS
@@ -62,21 +62,49 @@ def _loaded_parquet(spark: SparkSession, warehouse: str, loaded: str | None, tar
     return spark.read.parquet(f"{loaded}/{target}")
 
 
+def _listed_products(spark: SparkSession, warehouse: str, loaded: str | None) -> DataFrame:
+    """Every catalog row, without a date, and every landed product record with its ``landed_at``."""
+    columns = [*PRODUCTS.names, "landed_at"]
+    return (read_table(spark, warehouse, "products").withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+            .unionByName(landing.load_product_files(spark, warehouse).select(columns))
+            .unionByName(_loaded_parquet(spark, warehouse, loaded, "product").select(columns)))
+
+
+def _newest_products(listed: DataFrame) -> DataFrame:
+    newest = listed.groupBy("product_id").agg(F.max(F.struct("landed_at", "price", "product_name", "category")).alias("r"))
+    return newest.select("product_id", "r.product_name", "r.category", "r.price", F.col("r.landed_at").alias("listed_at"))
+
+
 def refresh_product_catalog(spark: SparkSession, warehouse: str, loaded: str | None = None) -> DataFrame:
     """One current row per product: the newest landed record, else the catalog's
     own. Of equally new ones the highest price wins, then the greatest texts.
     ``loaded`` names a folder that ``load_parquet_files`` has filled."""
-    columns = [*PRODUCTS.names, "landed_at"]
-    found = (read_table(spark, warehouse, "products").withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
-             .unionByName(landing.load_product_files(spark, warehouse).select(columns))
-             .unionByName(_loaded_parquet(spark, warehouse, loaded, "product").select(columns)))
-    newest = found.groupBy("product_id").agg(F.max(F.struct("landed_at", "price", "product_name", "category")).alias("r"))
-    catalog = newest.select("product_id", "r.product_name", "r.category", "r.price", F.col("r.landed_at").alias("listed_at"))
+    catalog = _newest_products(_listed_products(spark, warehouse, loaded))
     path = job_dir(spark, "catalog") + "/products"
     catalog.write.parquet(path)
     return spark.read.schema(catalog.schema).parquet(path)
 
 
+def sales_at_listed_price(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
+    """Each product's sales at the prices listed when they were made, beside those at today's price,
+    so that later price changes don't alter past revenue.
+
+    Writes ``out/price_history``: each product's prices with the time from which they hold (null:
+    from the start). Products without a purchase or without any listing are left out."""
+    out = out or job_dir(spark, "listed_prices")
+    listed = _listed_products(spark, warehouse, None)
+    listed.groupBy("product_id", F.col("landed_at").alias("valid_from")).agg(F.max("price").alias("price")) \
+        .write.parquet(f"{out}/price_history")
+    history = spark.read.parquet(f"{out}/price_history")
+    purchases = (joins.purchases_only(activity.conform_web_logs(spark, warehouse))
+                 .where("product_id is not null and event_ts is not null")
+                 .groupBy("product_id", "event_ts").agg(F.count(F.lit(1)).alias("purchases"), F.sum("quantity").alias("units")))
+    valued = reports.sum_at_price_of_the_time(purchases, history)
+    return valued.join(_newest_products(listed).select("product_id", F.col("price").alias("current")), "product_id").select(
+        "product_id", "purchases", "units", "sales",
+        (F.col("units").cast("decimal(20,0)") * F.col("current")).cast(MONEY).alias("sales_at_current_price"))
+
+
 def merge_customer_sources(spark: SparkSession, warehouse: str, loaded: str | None = None) -> DataFrame:
     """One row per customer: the newest landed record, else the customer table's,
     else the registry's; of equal ones, that with the greatest texts."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import random
+from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,3 +53,35 @@ def test_loads_append_to_existing_tables(spark, scratch):
     for folder, price in (("a", "19.99"), ("b", "5.0")):
         with open(f"{scratch}/out/csv/{folder}/product_x.parquet/product_x.csv") as file:
             assert file.read() == f"product_id,product_name,category,price\n1,Mug,Home,{price}\n"
+
+
+def test_sales_at_the_price_of_the_time(spark, scratch):
+    """Against a loop over all prices for each purchase; one product has most purchases."""
+    dice = random.Random(11)
+    catalog = [(1, "Mug", None, D("3.00")), (1, "Mug", None, D("2.00")), (2, "Pen", None, None), (5, "Cup", None, D("1.00"))]
+    notices = [(product, T0 + dt.timedelta(hours=hour), D(price)) for product, hour, price in
+               [(1, 0, "4.00"), (1, 5, "5.00"), (1, 5, "4.50"), (1, 50, "6.00"), (2, 30, "1.25"), (3, 40, "9.99"), (4, 1, "7.00")]]
+    uploads = [(f"in/product_{k}.csv", at, 1, f"product_id,product_name,category,price\n{product},New,Home,{price}\n")
+               for k, (product, at, price) in enumerate(notices)]
+    logs = [(k, str(T0 + dt.timedelta(minutes=30 * dice.randint(-40, 130))), "CUST1", f"PROD00{dice.choice([1, 1, 1, 2, 3, 6])}",
+             dice.choice(["purchase", "purchase", "view"]), dice.choice([None, 1, 2, 7])) for k in range(400)]
+    logs += [(900, "no time", "CUST1", "PROD001", "purchase", 1), (901, str(T0), "CUST1", "PROD003", "purchase", 1),
+             (902, str(T0), "CUST1", "PROD004", "purchase", None), (903, str(T0), "CUST1", None, "purchase", 1)]
+    wh = make_warehouse(spark, scratch + "/wh", {"products": catalog, "web_logs": logs, "landed_files": uploads,
+                                                  "landed_parquet_files": []})
+    prices = [(product, dt.datetime.min, price) for product, _, _, price in catalog] + notices
+    want: dict[int, list] = {}
+    for _, time, _, code, action, quantity in logs:
+        own = [(at, price is not None, price or 0) for product, at, price in prices if code == f"PROD00{product}"]
+        if action != "purchase" or time == "no time" or not own:
+            continue
+        row = want.setdefault(int(code[-1]), [0, None, None, None])
+        row[0] += 1
+        row[1] = row[1] if quantity is None else (row[1] or 0) + quantity
+        held = [p for p in own if p[0] <= dt.datetime.fromisoformat(time)]
+        for place, choice in ((2, max(held, default=None)), (3, max(own))):
+            if quantity is not None and choice and choice[1]:
+                row[place] = (row[place] or 0) + quantity * choice[2]
+    got = warehouse.sales_at_listed_price(spark, wh, scratch + "/out").collect()
+    assert {r.product_id: list(r)[1:] for r in got} == want and len(got) == 4
+    assert spark.read.parquet(scratch + "/out/price_history").where("product_id = 1").count() == 4

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.csvtext import csv_fields
 from cartwheel.operators import conform, joins, loading, reports
+from cartwheel.operators.components import smallest_members
 from cartwheel.plans import activity_reports as activity
 from cartwheel.plans import landing, queue_jobs
 from cartwheel.schemas import CUSTOMERS, MONEY, PRODUCTS
@@ -105,17 +108,22 @@ def sales_at_listed_price(spark: SparkSession, warehouse: str, out: str | None =
         (F.col("units").cast("decimal(20,0)") * F.col("current")).cast(MONEY).alias("sales_at_current_price"))
 
 
-def merge_customer_sources(spark: SparkSession, warehouse: str, loaded: str | None = None) -> DataFrame:
-    """One row per customer: the newest landed record, else the customer table's,
-    else the registry's; of equal ones, that with the greatest texts."""
+def _customer_sources(spark: SparkSession, warehouse: str, loaded: str | None) -> DataFrame:
+    """Every record of a customer as ``r``, with the rank of its source and its date."""
     def ranked(df: DataFrame, rank: int) -> DataFrame:
         at = F.col("landed_at") if "landed_at" in df.columns else F.lit(None).cast("timestamp_ntz")
         return df.select("customer_id", F.struct(F.lit(rank).alias("rank"), at.alias("at"), *CUSTOMERS.names[1:]).alias("r"))
 
-    found = (ranked(landing.load_customer_files(spark, warehouse), 2)
-             .unionByName(ranked(_loaded_parquet(spark, warehouse, loaded, "customer"), 2))
-             .unionByName(ranked(read_table(spark, warehouse, "customers"), 1))
-             .unionByName(ranked(conform.conform_customers(read_table(spark, warehouse, "customer_registry")), 0)))
+    return (ranked(landing.load_customer_files(spark, warehouse), 2)
+            .unionByName(ranked(_loaded_parquet(spark, warehouse, loaded, "customer"), 2))
+            .unionByName(ranked(read_table(spark, warehouse, "customers"), 1))
+            .unionByName(ranked(conform.conform_customers(read_table(spark, warehouse, "customer_registry")), 0)))
+
+
+def merge_customer_sources(spark: SparkSession, warehouse: str, loaded: str | None = None) -> DataFrame:
+    """One row per customer: the newest landed record, else the customer table's,
+    else the registry's; of equal ones, that with the greatest texts."""
+    found = _customer_sources(spark, warehouse, loaded)
     source = F.when(F.col("r.rank") == 2, "landed").when(F.col("r.rank") == 1, "customers").otherwise("registry")
     merged = found.groupBy("customer_id").agg(F.max("r").alias("r")).select(
         "customer_id", *[f"r.{x}" for x in CUSTOMERS.names[1:]], source.alias("source"))
@@ -124,6 +132,25 @@ def merge_customer_sources(spark: SparkSession, warehouse: str, loaded: str | No
     return spark.read.schema(merged.schema).parquet(path)
 
 
+def linked_accounts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``(customer_id, group_id, accounts)``: customer accounts that share an email address or phone
+    number, directly or through others, so that a person with several accounts can count as one.
+
+    Emails compare without surrounding spaces and case, phones by their last ten digits."""
+    sources = _customer_sources(spark, warehouse, None)
+    email = F.translate(F.trim("r.email"), ascii_uppercase, ascii_lowercase)
+    phone = F.right(F.regexp_replace("r.phone", "[^0-9]", ""), F.lit(10))
+    contacts = sources.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), email.alias("value")),
+        F.struct(F.lit("phone").alias("kind"), phone.alias("value")))).alias("contact")).where("contact.value <> ''").distinct()
+    first = contacts.groupBy("contact").agg(F.min("customer_id").alias("b"))
+    groups = smallest_members(contacts.join(first, "contact").select(F.col("customer_id").alias("a"), "b"))
+    members = (sources.select("customer_id").distinct().join(groups.withColumnRenamed("a", "customer_id"), "customer_id", "left")
+               .select("customer_id", F.coalesce("b", "customer_id").alias("group_id")))
+    return members.join(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts")), "group_id").select(
+        "customer_id", "group_id", "accounts")
+
+
 def load_everything(spark: SparkSession, warehouse: str, out: str) -> None:
     """Write a warehouse to ``out`` that holds the tables of ``warehouse`` and all
     that landed in files or came through the queue."""

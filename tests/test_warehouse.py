@@ -85,3 +85,27 @@ def test_sales_at_the_price_of_the_time(spark, scratch):
     got = warehouse.sales_at_listed_price(spark, wh, scratch + "/out").collect()
     assert {r.product_id: list(r)[1:] for r in got} == want and len(got) == 4
     assert spark.read.parquet(scratch + "/out/price_history").where("product_id = 1").count() == 4
+
+
+def test_linked_accounts(spark, scratch):
+    """Against groups merged one by one: a chain, a phone shared by a third of all, odd values. Made up."""
+    dice = random.Random(2)
+    order = dice.sample(range(100, 400), 300)
+    people = [(f"CUST{order[k]}", "A", "B", f"p{k}@x.org", f"555-000-{k + 1:04d}") for k in range(60)]
+    people += [(f"CUST{order[k]}", "A", "B", f" P{k + 1}@X.org ", None) for k in range(59)]  # each shares the next one's
+    people += [(f"CUST{order[k]}", "A", "B", " ", "+1 (555) 999-0000") for k in range(60, 160)]
+    people += [(f"CUST{order[k]}", "A", "B", dice.choice([None, "", f"q{dice.randrange(90)}@x.org"]), "none") for k in range(160, 300)]
+    wh = make_warehouse(spark, scratch, {"customers": people, "customer_registry": [(order[60], "A", "B", None, "5559990000")]})
+    group = {person[0]: {person[0]} for person in people}
+    owner: dict[str, str] = {}
+    for name, _, _, email, phone in people:
+        digits = "".join(c for c in phone or "" if c.isdigit())[-10:]
+        for contact in filter(None, [(email or "").strip().lower(), digits]):
+            one, other = group[owner.setdefault(contact, name)], group[name]
+            if one is not other:
+                one |= other
+                for member in other:
+                    group[member] = one
+    got = warehouse.linked_accounts(spark, wh).collect()
+    assert sorted(map(tuple, got)) == sorted((name, min(own), len(own)) for name, own in group.items())
+    assert max(len(own) for own in group.values()) == 100 and len(group[f"CUST{order[0]}"]) == 60

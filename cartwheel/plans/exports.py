@@ -10,7 +10,8 @@ from cartwheel.operators import conform
 from cartwheel.plans.activity_reports import activity_table
 from cartwheel.schemas import ACTIVITY, CUSTOMERS, PRODUCTS, TABLE_SCHEMAS
 from cartwheel.session import job_dir
-from cartwheel.sinks.files import QUOTED_NULL, export_quoted_csv, read_csv, write_csv, write_parquet
+from cartwheel.sinks.files import CSV_TEXT_OPTIONS, QUOTED_NULL, export_quoted_csv, read_csv, write_csv, write_parquet
+from cartwheel.sinks.one_file import read_one_csv, write_one_csv
 from cartwheel.sources.tables import read_table
 
 
@@ -19,14 +20,18 @@ def export_activity_csv(spark: SparkSession, warehouse: str, target: str | None
     """Build the activity table and write it as CSV with a header for
     downstream analysis; returns the written file read back.
 
-    ``single_file`` funnels the rows through one task to produce exactly one
-    file, as downstream readers of this export expect; pass False for large
-    tables to write one file per partition in parallel. Writing to an
-    existing path fails unless ``overwrite`` is set.
+    ``single_file`` produces exactly one file, as downstream readers of this
+    export expect; pass False to keep one file per partition. Both are written
+    and read back in parallel. Writing to an existing path fails unless
+    ``overwrite`` is set.
     """
     target = target or job_dir(spark, "activity_csv") + "/activity.csv"
-    write_csv(activity_table(spark, warehouse), target, single_file=single_file,
-              mode="overwrite" if overwrite else "errorifexists")
+    mode = "overwrite" if overwrite else "errorifexists"
+    activity = activity_table(spark, warehouse)
+    if single_file:
+        file, pieces = write_one_csv(activity, target, mode, CSV_TEXT_OPTIONS)
+        return read_one_csv(spark, target, file, pieces, ACTIVITY)
+    write_csv(activity, target, mode=mode)
     return read_csv(spark, target, ACTIVITY)
 
 

@@ -1,7 +1,7 @@
 """File writers.
 
-Writers run in parallel by default; a single output file is produced only on
-request, by funnelling the rows through one final task.
+Writers run in parallel, also those that produce a single file on request (see
+``one_file``).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cartwheel.functions.times import EVENT_TIME_FORMAT
+from cartwheel.sinks.one_file import write_one_csv
 
 # Quoting with doubled inner quotes, no trimming of surrounding spaces (the
 # writer trims by default), and event times as yyyy-MM-dd HH:mm:ss.
@@ -47,8 +48,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     otherwise. Every text field is quoted when needed with doubled quotes, so
     commas, quotes and line breaks round-trip; a null is an empty field, an
     empty text a quoted one; times are written as ``yyyy-MM-dd HH:mm:ss``."""
-    # repartition, not coalesce: the rows are still computed in parallel and
-    # only the final write runs as one task.
+    if single_file and header:
+        write_one_csv(df, path, mode, CSV_TEXT_OPTIONS)
+        return
     out = df.repartition(1) if single_file else df
     (out.write.mode(mode).options(**CSV_TEXT_OPTIONS)
      .option("header", header)

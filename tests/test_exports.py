@@ -11,7 +11,8 @@ from oracle import diff, duck_rows, same_rows
 
 from cartwheel.plans import activity_sql, exports
 from cartwheel.schemas import CUSTOMERS
-from cartwheel.sinks.files import QUOTED_NULL, export_quoted_csv, read_csv, write_csv
+from cartwheel.sinks import one_file
+from cartwheel.sinks.files import CSV_TEXT_OPTIONS, QUOTED_NULL, export_quoted_csv, read_csv, write_csv
 from cartwheel.sources.tables import read_table
 
 
@@ -82,3 +83,28 @@ def test_texts_survive_every_export(spark, scratch):
     quoted = read_csv(spark, scratch + "/quoted", CUSTOMERS, header=False, null_text=QUOTED_NULL)
     assert sorted(map(tuple, plain.collect())) == rows
     assert sorted(map(tuple, quoted.collect())) == rows
+
+
+def test_one_file_is_read_back_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(one_file, "PIECE_ROWS", 2)
+    texts = ["", None, "a\nb", "a\r\nb", " x ", '"q"', "a,b", "\\"]
+    rows = [(f"CUST{k}", a, b, None, "") for k, (a, b) in enumerate(zip(texts, reversed(texts), strict=True))]
+    target = scratch + "/one.csv"
+    file, pieces = one_file.write_one_csv(spark.createDataFrame(rows, CUSTOMERS), target, "errorifexists", CSV_TEXT_OPTIONS)
+    back = one_file.read_one_csv(spark, target, file, pieces, CUSTOMERS)
+    assert back.rdd.getNumPartitions() == len(pieces) >= 4
+    assert sorted(map(tuple, back.collect())) == rows
+    assert sorted(map(tuple, read_csv(spark, target, CUSTOMERS).collect())) == rows
+    assert glob.glob(target + "/part-*") == [file]
+
+
+def test_exported_activity_is_read_back_by_many_tasks(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(one_file, "PIECE_ROWS", 1000)
+    assert exports.export_activity_csv(spark, odd, scratch + "/activity.csv").rdd.getNumPartitions() > 1
+
+
+def test_an_export_without_rows_has_a_header(spark, scratch):
+    write_csv(spark.createDataFrame([], CUSTOMERS), scratch + "/none", single_file=True)
+    assert open(glob.glob(scratch + "/none/part-*")[0]).read() == ",".join(CUSTOMERS.names) + "\n"
+    file, pieces = one_file.write_one_csv(spark.createDataFrame([], CUSTOMERS), scratch + "/no", "errorifexists", CSV_TEXT_OPTIONS)
+    assert one_file.read_one_csv(spark, scratch + "/no", file, pieces, CUSTOMERS).count() == 0

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from oracle import diff, same_rows
 
+from cartwheel.llm.common import text_slices
 from cartwheel.llm.divergence import (
     SOURCE_DIVERGENCE_SQL, Sources, corrections, divergence, gap, shares, source_divergence, tree_of,
 )
+from cartwheel.llm.words import NO_LETTERS, Words
 
 
 def reference(path: str) -> list[tuple]:
@@ -71,3 +76,13 @@ def test_tree_corrections_equal_sums_over_terms(counts):
 def test_shares_are_exact_for_large_counts():
     n, weight = np.array([10 ** 14, 3], np.int64), np.array([7 * 10 ** 14 + 1, 11], np.int64)
     assert shares(n, weight).tolist() == [1 + 10 ** 9 * (int(a) + 2) // int(b) for a, b in zip(n, weight)]
+
+
+def test_terms_of_many_texts_take_little_memory():
+    texts = pa.RecordBatch.from_arrays([pa.array(["some words of a text " * 50] * 20_000)], names=["text"])
+    tracemalloc.start()
+    for part in text_slices(iter([texts])):
+        Words(part.column(0), lower=True, between=NO_LETTERS).hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20

@@ -78,20 +78,31 @@ def may_be_similar(one: Column, other: Column) -> Column:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bands and parities of the lines' texts, once for equal lines of a batch and null for the others."""
     def lists(values: np.ndarray, full: np.ndarray, size: int) -> pa.Array:
         offsets = np.zeros(size + 1, np.int32)
         offsets[full + 1] = values.shape[1]
-        return pa.ListArray.from_arrays(np.cumsum(offsets, dtype=np.int32), values.reshape(-1).view(np.int64))
+        some = np.ones(size, bool)
+        some[full] = False
+        return pa.ListArray.from_arrays(np.cumsum(offsets, dtype=np.int32), values.reshape(-1).view(np.int64), mask=pa.array(some))
 
-    for batch in text_slices(batches, limit=1 << 18):
-        runs, counts = _characters(batch.column(3))
-        full = np.flatnonzero(counts)
-        bands, hints = np.zeros((0, BANDS), np.uint64), np.zeros((0, PARITY_WORDS + 1), np.uint64)
-        if len(full):
-            bands, hints = signatures(runs, counts[full]), parities(runs, counts[full])
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], lists(bands, full, batch.num_rows), lists(hints, full, batch.num_rows)],
-            names=["id", "first", "n", "bands", "hint"])
+    for batch in batches:
+        fresh = np.zeros(batch.num_rows, bool)
+        fresh[np.unique(batch.column(2).to_numpy(), return_index=True)[1]] = True
+        done = 0
+        for part in text_slices(iter([batch]), limit=1 << 18):
+            own = fresh[done:done + part.num_rows]
+            done += part.num_rows
+            full, bands, hints = np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64), np.zeros((0, PARITY_WORDS + 1), np.uint64)
+            if own.any():
+                runs, counts = _characters(part.column(3).filter(pa.array(own)))
+                full = np.flatnonzero(own)[counts > 0]
+            if len(full):
+                counts = counts[counts > 0]
+                bands, hints = signatures(runs, counts), parities(runs, counts)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:3], lists(bands, full, part.num_rows), lists(hints, full, part.num_rows)],
+                names=["doc_id", "line", "id", "bands", "hint"])
 
 
 def exact_runs(text: bytes) -> np.ndarray:
@@ -150,33 +161,32 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     count as one document, and each loses only repeats that it holds itself; a line that stands at the
     same place in several of them stays in all. Rows with a null id stay whole."""
     key = F.col(id_column).cast("long")
-    lines = (docs.where(key.isNotNull())
-             .select(key.alias("doc_id"), F.posexplode(F.split(text_or_empty(text_column), "\n", -1)).alias("line", "text"))
-             .where(F.translate("text", _SPACES, "") != "")
-             .select("doc_id", "line", F.xxhash64("text").alias("id"), "text"))
-    # One number for document and line, and the text as a key, can be aggregated without sorting.
-    place = F.col("doc_id").cast("decimal(38,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("line")
-    unequal = lines.groupBy("id", "text").agg(F.min(place.cast("decimal(38,0)")).alias("first"), F.count("*").alias("n"))
-    line = F.expr(f"cast(pmod(first, {1 << 31}) as int)")
-    unequal = unequal.select("id", F.struct(((F.col("first") - line) / F.lit(1 << 31)).cast("long").alias("doc_id"),
-                                            line.alias("line")).alias("first"), "n", "text")
-    places = stored(unequal.mapInArrow(
-        _signed, "id long, first struct<doc_id: long, line: int>, n long, bands array<long>, hint array<long>"), "distinct-lines")
+    texts = docs.where(key.isNotNull()).select(key.alias("doc_id"), text_or_empty(text_column).alias("text"))
+    lines = stored(
+        texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+        .where(F.ltrim("text", F.lit(_SPACES)) != "").select("doc_id", "line", F.xxhash64("text").alias("id"), "text")
+        .mapInArrow(_signed, "doc_id long, line int, id long, bands array<long>, hint array<long>"), "lines")
+    signed = lines.where("bands is not null")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        at = places.join(wanted, "id").select("id", "first.*")
-        texts = stored(lines.join(at, ["doc_id", "line", "id"]).select("id", "text").dropDuplicates(["id"]), "line-texts")
-        one, other = (texts.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+        asked = (signed.select("doc_id", "line", "id").join(wanted, "id").dropDuplicates(["id", "doc_id"])
+                 .groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("asked")))
+        found = F.expr("inline(transform(array(split(text, '\\n', -1)), held ->"
+                       " transform(asked, x -> struct(x.id as id, get(held, x.line) as text)))[0])")
+        found = stored(texts.join(asked, "doc_id").select(found).where(F.xxhash64("text") == F.col("id"))
+                       .dropDuplicates(["id"]), "line-texts")
+        one, other = (found.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(_alike, "a long, b long")
 
-    groups = linked(places.select(F.explode("bands").alias("bucket"), "id"), similar,
-                    places.select("id", "hint"), may_be_similar)
-    named = places.select("id", "first", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    kept = named.groupBy("component").agg(F.min(F.struct("first.*", "id")).alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    kept = named.select("id", "component").join(kept, "component").select("id", "kept")
-    gone = (lines.select("doc_id", "line", "id").join(kept, "id").where(F.struct("doc_id", "line", "id") != F.col("kept"))
+    groups = linked(signed.select(F.explode("bands").alias("bucket"), "id"), similar,
+                    signed.select("id", "hint"), may_be_similar)
+    named = lines.select("doc_id", "line", "id").join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    place = F.struct("doc_id", "line", "id")
+    kept = named.groupBy("component").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    gone = (named.join(kept, "component").where(place != F.col("kept"))
             .groupBy("doc_id").agg(F.collect_set(F.struct("line", "id")).alias("gone")))
     # Rows can share an id but not their text: a line goes only where its hash is found too.
     own = F.expr("transform(array(split(text, '\\n', -1)), held ->"

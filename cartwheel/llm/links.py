@@ -71,7 +71,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
            possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of all similar pairs that share a bucket: ``id`` and ``component``.
 
-    ``buckets`` has distinct rows (bucket, id); ``similar`` keeps the pairs (a, b), a < b, that are
+    ``buckets`` has rows (bucket, id), which may repeat; ``similar`` keeps the pairs (a, b), a < b, that are
     links. A group of many alike would have a great many pairs, but a link matters only
     between different components. So each round compares a bucket's members with one of
     them, another each time, and leaves buckets that have become one component. Once the
@@ -79,12 +79,14 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
     them, all that are open are compared, which makes the result exact. Ids without a link are
     left out.
 
-    ``hints`` has a small ``hint`` for each id, and ``possible`` tells from two hints whether
+    ``hints`` has a small ``hint`` for each id, perhaps more than once, and ``possible`` tells from two hints whether
     their pair can be a link at all; other pairs are never made."""
     whole = Window.partitionBy("bucket")
-    members = stored(buckets.withColumn("n", F.count("*").over(whole)).where("n > 1").select(
-        "bucket", "id", F.min("id").over(whole).alias("least")), "buckets")
+    members = stored(buckets.select("bucket", "id", F.min("id").over(whole).alias("least"), F.max("id").over(whole).alias("most"))
+                     .where("least != most").drop("most").distinct(), "buckets")
     total = members.count()
+    if hints is not None:
+        hints = stored(hints.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "hints")
     links, labels, before = None, None, float("inf")
     for turn in range(PIVOT_ROUNDS + 1):
         known = members.withColumn("component", F.col("id")) if labels is None else members.join(

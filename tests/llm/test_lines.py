@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartwheel.llm import lines as repeated
+from cartwheel.llm.common import stored
 from cartwheel.llm.lines import deduplicated, without_repeated_lines
 
 
@@ -97,3 +98,14 @@ def test_very_long_lines(spark):
     texts = [long, long[:-9] + "the end!!", long[::-1], "x\n" + long[5:], "é" * 600_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.text for r in deduplicated(docs).collect()} == {0: long, 1: "", 2: texts[2], 3: "x", 4: texts[4]}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files() -> int:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return sum("shuffle_" in x for x in disk.getAllFiles().mkString("\n").split("\n"))
+
+    before = files()
+    assert stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").count() == 7
+    # The count's own shuffle has one file and an index for each task.
+    assert files() <= before + 4

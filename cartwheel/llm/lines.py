@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import parity
-from cartwheel.llm.common import distinct, stored, text_bytes, text_or_empty, text_slices
+from cartwheel.llm.common import distinct, passing_tables, stored, text_bytes, text_or_empty, text_slices
 from cartwheel.llm.links import linked
 from cartwheel.llm.words import mixed
 
@@ -151,17 +151,8 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["rest", "text", "n_removed"])
 
 
-def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Keep one line of each group of equal or similar lines: the one in the document with
-    the smallest id, and there the first.
-
-    Returns ``rest`` (a struct of the other columns), ``text`` without the removed lines and
-    ``n_removed``. Blank lines always stay; null texts count as empty. Lines shorter than
-    eight bytes are repeats only if equal. Equal lines are told by a 64-bit hash. Rows that share an id
-    count as one document, and each loses only repeats that it holds itself; a line that stands at the
-    same place in several of them stays in all. Rows with a null id stay whole."""
-    key = F.col(id_column).cast("long")
-    texts = docs.where(key.isNotNull()).select(key.alias("doc_id"), text_or_empty(text_column).alias("text"))
+def _repeated(texts: DataFrame) -> DataFrame:
+    """The lines that go from each document: ``doc_id`` and ``gone``, pairs of place and hash."""
     lines = stored(
         texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
         .where(F.ltrim("text", F.lit(_SPACES)) != "").select("doc_id", "line", F.xxhash64("text").alias("id"), "text")
@@ -186,8 +177,23 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
         "component", F.coalesce("component", "id"))
     place = F.struct("doc_id", "line", "id")
     kept = named.groupBy("component").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    gone = (named.join(kept, "component").where(place != F.col("kept"))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("line", "id")).alias("gone")))
+    return stored(named.join(kept, "component").where(place != F.col("kept"))
+                  .groupBy("doc_id").agg(F.collect_set(F.struct("line", "id")).alias("gone")), "repeated-lines", lasting=True)
+
+
+def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep one line of each group of equal or similar lines: the one in the document with
+    the smallest id, and there the first.
+
+    Returns ``rest`` (a struct of the other columns), ``text`` without the removed lines and
+    ``n_removed``. Blank lines always stay; null texts count as empty. Lines shorter than
+    eight bytes are repeats only if equal. Equal lines are told by a 64-bit hash. Rows that share an id
+    count as one document, and each loses only repeats that it holds itself; a line that stands at the
+    same place in several of them stays in all. Rows with a null id stay whole."""
+    key = F.col(id_column).cast("long")
+    texts = docs.where(key.isNotNull()).select(key.alias("doc_id"), text_or_empty(text_column).alias("text"))
+    with passing_tables(docs.sparkSession):
+        gone = _repeated(texts)
     # Rows can share an id but not their text: a line goes only where its hash is found too.
     own = F.expr("transform(array(split(text, '\\n', -1)), held ->"
                  " transform(filter(gone, x -> xxhash64(get(held, x.line)) = x.id), x -> x.line))[0]").alias("gone")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import parity
-from cartwheel.llm.common import distinct, stored, text_or_empty, text_slices
+from cartwheel.llm.common import distinct, passing_tables, stored, text_or_empty, text_slices
 from cartwheel.llm.links import linked
 from cartwheel.llm.words import Words, mixed, rolling
 
@@ -176,9 +176,10 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, columns unchanged. Of rows with the same id
     and text, one stays; rows with a null id all stay."""
-    ids = near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("kept").alias("stays"), F.count("*").alias("n"))
-    special = stored(ids.where("not stays or n > 1"), "dropped-or-repeated")
+    with passing_tables(docs.sparkSession):
+        ids = near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(
+            F.min("kept").alias("stays"), F.count("*").alias("n"))
+        special = stored(ids.where("not stays or n > 1"), "dropped-or-repeated", lasting=True)
     single = docs.join(special, "doc_id", "left_anti").select(docs.columns)
     repeated = docs.join(special.where("stays"), "doc_id", "left_semi").select(docs.columns)
     return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import text_or_empty
+from cartwheel.llm.common import text_or_empty, text_slices
 from cartwheel.llm.words import Words, rolling
 
 WINDOW = 13
@@ -47,11 +47,18 @@ class _Bin:
     """The documents of a bin, as hashes of their words."""
 
     def __init__(self, table: pa.Table):
-        self.words = Words(_column(table, "text"))
-        self.hashes = self.words.hashes()
-        self.doc = self.words.texts()
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        # Finding words takes many times the memory of their text, so it is done slice by slice.
+        for part in text_slices(table.select(["text"]).to_batches()):
+            words = Words(part.column(0))
+            hashes.append(words.hashes())
+            counts.append(np.diff(words.first))
+        self.hashes = np.concatenate(hashes)
+        #: For each document, the index of its first word, with the total at the end.
+        self.first = np.cumsum(np.concatenate(counts))
+        self.doc = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
         self.ids = _column(table, "id").to_numpy(zero_copy_only=False)
-        self.end = self.words.first[1:][self.doc]
+        self.end = self.first[1:][self.doc]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the windows within a document, and their first words."""
@@ -88,7 +95,7 @@ def _probe(shelves: int):
         keys, at, order, new, _ = _runs(bin_)
         rows = []
         if len(keys):
-            block = (at - bin_.words.first[bin_.doc[at]]) % BLOCK == 0
+            block = (at - bin_.first[bin_.doc[at]]) % BLOCK == 0
             doc = bin_.doc[at][order]
             flags = np.logical_or.reduceat(block[order], new)
             several = np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new)
@@ -131,7 +138,7 @@ def _extend(shelves: int):
         for shelf, a, b in _by_shelf(distinct, shelves):
             if shelf in said:
                 hit[a:b] = np.unpackbits(np.frombuffer(said[shelf], np.uint8), count=b - a)
-        hits = np.zeros(len(bin_.words) + 1, np.int64)
+        hits = np.zeros(len(bin_.hashes) + 1, np.int64)
         hits[at + 1] = hit[group]
         hits = np.cumsum(hits)
         keys, at = bin_.windows(WINDOW)
@@ -164,7 +171,7 @@ def _removed(joined: bool):
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         bin_ = _Bin(table)
         keys, at = bin_.windows(WINDOW)
-        gone = np.zeros(len(bin_.words) + 1, np.int64)
+        gone = np.zeros(len(bin_.hashes) + 1, np.int64)
         if len(keys):
             earlier = np.frombuffer(b"".join(answers.column("found").to_pylist()), "<u8")
             order, new, group = _groups(keys)
@@ -173,7 +180,7 @@ def _removed(joined: bool):
             np.add.at(gone, at[repeated], 1)
             np.add.at(gone, at[repeated] + WINDOW, -1)
         covered = np.cumsum(gone)[:-1] > 0
-        first = bin_.words.first
+        first = bin_.first
         counts = np.diff(np.concatenate([[0], np.cumsum(covered)])[first])
         texts = _column(table, "text").to_pylist()
         for k in range(len(texts)) if joined else np.flatnonzero(counts).tolist():

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartwheel.llm import lines as repeated
-from cartwheel.llm.common import stored
+from cartwheel.llm.common import passing_tables, stored
 from cartwheel.llm.lines import deduplicated, without_repeated_lines
 
 
@@ -92,6 +94,16 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     assert sorted(map(tuple, found)) == [(1, rows[0][1], 0), (2, "first", 1), (2, rows[2][1], 0)]
 
 
+def test_only_the_repeats_stay_stored(spark):
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(glob.glob(f"{root}/cartwheel/*"))
+    docs = spark.createDataFrame([(k, f"line {k}\na line that is repeated") for k in range(9)], "doc_id long, text string")
+    found = deduplicated(docs)
+    made = set(glob.glob(f"{root}/cartwheel/*")) - before
+    assert [os.path.basename(x).rpartition("-")[0] for x in made] == ["repeated-lines"]
+    assert found.where("text like '%repeated'").count() == 1
+
+
 def test_very_long_lines(spark):
     draw = random.Random(9)  # texts made up for the test
     long = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(1_000_000))
@@ -109,3 +121,15 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     assert stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").count() == 7
     # The count's own shuffle has one file and an index for each task.
     assert files() <= before + 4
+
+
+def test_passing_tables_are_deleted_and_lasting_ones_stay(spark):
+    with passing_tables(spark):
+        passing = stored(spark.range(5), "passing")
+        lasting = stored(passing.where("id > 1"), "lasting", lasting=True)
+    after = stored(spark.range(3), "after")
+    folders = [os.path.dirname(x.inputFiles()[0]) for x in (lasting, after)]
+    assert all(map(os.path.isdir, (x.removeprefix("file://") for x in folders)))
+    assert lasting.count() == after.count() == 3
+    names = os.listdir(os.path.dirname(folders[0].removeprefix("file://")))
+    assert not any(x.startswith("passing-") for x in names)

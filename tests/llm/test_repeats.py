@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from cartwheel.llm import repeats
 from cartwheel.llm.repeats import repeated_passages, unrepeated, without_repeats
@@ -44,3 +47,14 @@ def test_odd_rows(spark):
     assert kept.schema == docs.schema
     assert {r.doc_id: r.text for r in kept.collect()}[1] == texts[1]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_finding_words_takes_little_memory():
+    text = "some words of a text made up for the test " * 200
+    table = pa.table({"id": pa.array(range(800)), "text": [text] * 800})
+    tracemalloc.start()
+    found = repeats._Bin(table)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.hashes) == 800 * 200 * 10
+    assert most < 16 * 800 * len(text)

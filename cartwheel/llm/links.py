@@ -14,6 +14,10 @@ from cartwheel.llm.common import stored
 #: Rounds that compare a bucket's members with one of them before all open pairs are compared.
 PIVOT_ROUNDS = 3
 
+#: Open pairs for each member of a bucket up to which all are compared. Large groups, whose pairs grow
+#: with the square of their size, exceed it and shrink in rounds first.
+ALL_PAIRS_UP_TO = 2
+
 #: Links that a task unites in its memory before it passes the groups on.
 LINKS_AT_ONCE = 1_000_000
 
@@ -75,7 +79,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
     links. A group of many alike would have a great many pairs, but a link matters only
     between different components. So each round compares a bucket's members with one of
     them, another each time, and leaves buckets that have become one component. Once the
-    open pairs are no more than eight for each member, or a round has closed less than half of
+    open pairs are no more than two for each member, or a round has closed less than half of
     them, all that are open are compared, which makes the result exact. Ids without a link are
     left out.
 
@@ -99,7 +103,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
         todo = groups.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
         if not todo:
             break
-        last = todo <= 8 * total or 2 * todo > before or turn == PIVOT_ROUNDS
+        last = todo <= ALL_PAIRS_UP_TO * total or 2 * todo > before or turn == PIVOT_ROUNDS
         before = todo
         if last:
             own = known.join(groups.select("bucket"), "bucket")

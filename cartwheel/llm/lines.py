@@ -32,6 +32,9 @@ REMEMBERED = 4_000_000
 #: 64-bit words of a line's parity bits.
 PARITY_WORDS = 8
 
+#: The same for lines of large groups that are still to be compared: so many tell long lines apart.
+CLOSER_WORDS = 32
+
 _SPACES = " \t\v\f\r"
 
 
@@ -66,17 +69,30 @@ def signatures(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def parities(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def parities(runs: np.ndarray, counts: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """The parities of each text's distinct runs."""
     own = distinct(np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(32), counts) | runs)
     sizes = np.bincount((own >> np.uint64(32)).astype(np.int64), minlength=len(counts))
-    return parity.of_sets(own, sizes, PARITY_WORDS)
+    return parity.of_sets(own, sizes, words)
 
 
 def may_be_similar(one: Column, other: Column) -> Column:
     return parity.may_be_similar(one, other, PARITY_WORDS, SIMILAR)
 
 
+def still_may_be_similar(one: Column, other: Column) -> Column:
+    return parity.long_may_be_similar(one, other, SIMILAR)
+
+
+def _closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parities of lines, each of which has a run."""
+    for batch in text_slices(batches, limit=1 << 18):
+        hints = parities(*_characters(batch.column(1)), CLOSER_WORDS)
+        offsets = np.arange(0, hints.size + 1, hints.shape[1], dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(offsets, hints.reshape(-1).view(np.int64))], names=["id", "closer"])
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bands and parities of the lines' texts, once for equal lines of a batch and null for the others."""
     def lists(values: np.ndarray, full: np.ndarray, size: int) -> pa.Array:
@@ -159,20 +175,29 @@ def _repeated(texts: DataFrame) -> DataFrame:
         .mapInArrow(_signed, "doc_id long, line int, id long, bands array<long>, hint array<long>"), "lines")
     signed = lines.where("bands is not null")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    def texts_of(wanted: DataFrame) -> DataFrame:
         asked = (signed.select("doc_id", "line", "id").join(wanted, "id").dropDuplicates(["id", "doc_id"])
                  .groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("asked")))
         found = F.expr("inline(transform(array(split(text, '\\n', -1)), held ->"
                        " transform(asked, x -> struct(x.id as id, get(held, x.line) as text)))[0])")
-        found = stored(texts.join(asked, "doc_id").select(found).where(F.xxhash64("text") == F.col("id"))
-                       .dropDuplicates(["id"]), "line-texts")
+        return stored(texts.join(asked, "doc_id").select(found).where(F.xxhash64("text") == F.col("id"))
+                      .dropDuplicates(["id"]), "line-texts")
+
+    last_texts = None
+
+    def closer(ids: DataFrame) -> DataFrame:
+        nonlocal last_texts
+        last_texts = texts_of(ids)
+        return last_texts.mapInArrow(_closer, "id long, closer array<long>")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "line-pairs")
+        found = last_texts if last_texts is not None else texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         one, other = (found.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(_alike, "a long, b long")
 
     groups = linked(signed.select(F.explode("bands").alias("bucket"), "id"), similar,
-                    signed.select("id", "hint"), may_be_similar)
+                    signed.select("id", "hint"), may_be_similar, closer, still_may_be_similar)
     named = lines.select("doc_id", "line", "id").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     place = F.struct("doc_id", "line", "id")

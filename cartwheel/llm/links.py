@@ -72,7 +72,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints: DataFrame | None = None,
-           possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+           possible: Callable[[Column, Column], Column] | None = None,
+           closer: Callable[[DataFrame], DataFrame] | None = None,
+           still_possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of all similar pairs that share a bucket: ``id`` and ``component``.
 
     ``buckets`` has rows (bucket, id), which may repeat; ``similar`` keeps the pairs (a, b), a < b, that are
@@ -84,11 +86,18 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
     left out.
 
     ``hints`` has a small ``hint`` for each id, perhaps more than once, and ``possible`` tells from two hints whether
-    their pair can be a link at all; other pairs are never made."""
+    their pair can be a link at all; other pairs are never made. Hints that would be too large to keep for all ids
+    can be made for the few whose pairs are all compared at the end: ``closer`` gives rows (id, closer) for a
+    table of ids, and ``still_possible`` judges two of them."""
     whole = Window.partitionBy("bucket")
     members = stored(buckets.select("bucket", "id", F.min("id").over(whole).alias("least"), F.max("id").over(whole).alias("most"))
-                     .where("least != most").drop("most").distinct(), "buckets")
+                     .where("least != most").drop("most").distinct(), "members")
     total = members.count()
+    # Similar rows share several buckets, often with no one else. Buckets with the same members count once.
+    same = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"ids_{k}") for k in range(2)])
+    same = same.groupBy("n", "ids_0", "ids_1").agg(F.min("bucket").alias("bucket"))
+    members = stored(members.join(same.select("bucket"), "bucket", "left_semi"), "buckets")
     if hints is not None:
         hints = stored(hints.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "hints")
     links, labels, before = None, None, float("inf")
@@ -96,23 +105,30 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
         known = members.withColumn("component", F.col("id")) if labels is None else members.join(
             labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         pivot = F.min_by(F.struct("id", "component"), F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn)))
-        groups = known.groupBy("bucket").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").cast("double").alias("n"),
-            pivot.alias("pivot")).where("lo != hi")
-        groups = stored(groups.select("bucket", "n", "pivot"), "open")
-        todo = groups.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
+        parts = known.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"), pivot.alias("pivot"))
+        groups = parts.groupBy("bucket").agg(
+            F.count("*").alias("parts"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
+            F.min_by("pivot", F.struct(-F.col("n"), "component")).alias("pivot")).where("parts > 1")
+        groups = stored(groups.select("bucket", "pairs", "pivot"), "open")
+        todo = groups.agg(F.sum("pairs")).first()[0]
         if not todo:
             break
         last = todo <= ALL_PAIRS_UP_TO * total or 2 * todo > before or turn == PIVOT_ROUNDS
         before = todo
         if last:
             own = known.join(groups.select("bucket"), "bucket")
-            own = stored(own if hints is None else own.join(hints, "id"), "open-members")
+            own = own if hints is None else own.join(hints, "id")
+            if closer is not None:
+                own = stored(own, "open-ids")
+                own = own.join(closer(own.select("id").distinct()), "id")
+            own = stored(own, "open-members")
             one, other = own.alias("p"), own.alias("q")
             open_pair = ((F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.id") < F.col("q.id"))
                          & (F.col("p.component") != F.col("q.component")))
             if hints is not None:
                 open_pair &= possible(F.col("p.hint"), F.col("q.hint"))
+            if closer is not None:
+                open_pair &= still_possible(F.col("p.closer"), F.col("q.closer"))
             pairs = one.join(other, open_pair).select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
         else:
             pairs = known.join(groups, "bucket").where("component != pivot.component").select(

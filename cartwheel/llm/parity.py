@@ -27,5 +27,17 @@ def may_be_similar(one: Column, other: Column, words: int, similar: float, at: i
     similarity of ``similar``. Sets of m and n elements with a similarity of s differ in
     (m + n) * (1 - s) / (1 + s) elements."""
     bits = [F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(at + 1, at + words + 1)]
-    different = F.greatest(sum(bits[1:], bits[0]), F.abs(one[at] - other[at]))
-    return (1 + similar) * different <= (1 - similar) * (one[at] + other[at]) + 0.001
+    return _similar_enough(one[at], other[at], sum(bits[1:], bits[0]), similar)
+
+
+def long_may_be_similar(one: Column, other: Column, similar: float) -> Column:
+    """``may_be_similar`` for arrays that are one sketch of any length. A sum with a term for each of many words
+    would make a method that Java does not compile."""
+    bits = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    different = F.aggregate(bits, F.lit(0), lambda total, x: total + x) - F.bit_count(one[0].bitwiseXOR(other[0]))
+    return _similar_enough(one[0], other[0], different, similar)
+
+
+def _similar_enough(one: Column, other: Column, bits: Column, similar: float) -> Column:
+    different = F.greatest(bits, F.abs(one - other))
+    return (1 + similar) * different <= (1 - similar) * (one + other) + 0.001

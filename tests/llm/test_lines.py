@@ -77,6 +77,44 @@ def test_parities_never_rule_out_a_link(spark):
     assert possible.first()[0]
 
 
+def test_close_parities_never_rule_out_a_link(spark):
+    draw = random.Random(6)  # texts made up for the test
+    text = "".join(draw.choice("ab cdeé") for _ in range(2000))
+    texts = [text, *(text[:at] + "x" * 9 + text[at + 9:] for at in range(0, 1900, 100)), text[:1700], text[300:]]
+    runs, counts = repeated._characters(pa.array(texts))
+    hints = repeated.parities(runs, counts, repeated.CLOSER_WORDS).view("int64").tolist()
+    sets = [{x.encode()[k:k + 8] for k in range(len(x.encode()) - 7)} for x in texts]
+    pairs = [(hints[i], hints[k], len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k])) for i in range(len(sets)) for k in range(i)]
+    found = spark.createDataFrame(pairs, "a array<long>, b array<long>, link boolean").withColumn(
+        "possible", repeated.still_may_be_similar(F.col("a"), F.col("b")))
+    assert found.where("link").count() > 100
+    assert found.where("link and not possible").count() == 0
+
+
+def test_large_groups_of_lines_almost_similar_make_few_pairs(spark, monkeypatch):
+    draw = random.Random(7)  # texts made up for the test
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    line, rows = "".join(draw.choice(letters) for _ in range(1500)), []
+    for k in range(200):
+        own = list(line)
+        for at in draw.sample(range(1500), 34):  # any two share about 0.55 of their runs
+            own[at] = draw.choice(letters)
+        rows.append((k, "".join(own)))
+    compared = []
+
+    def counted(df, job, lasting=False):
+        out = stored(df, job, lasting)
+        if job == "line-pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(repeated, "stored", counted)
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = brute(dict(rows))
+    assert {r.doc_id: r.text for r in found.select("rest.doc_id", "text").collect()} == kept
+    assert 0 < sum(compared) < 2000
+
+
 def test_lines_just_similar_enough(spark):
     draw = random.Random(8)  # texts made up for the test
     rows = []

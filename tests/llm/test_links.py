@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cartwheel.llm import common, links
 from cartwheel.llm.links import linked
 
 
@@ -20,3 +21,18 @@ def test_groups_of_alike_are_not_compared_pair_by_pair(spark):
     assert found.where(F.col("component") != F.col("id") % groups).count() == 0
     assert found.count() == groups * size
     assert sum(compared) <= groups * size
+
+
+def test_buckets_with_the_same_members_count_once(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, job, lasting=False):
+        tables[job] = common.stored(df, job, lasting)
+        return tables[job]
+
+    monkeypatch.setattr(links, "stored", kept)
+    buckets = spark.range(60).select(F.explode(F.sequence(F.lit(0), F.lit(9))).alias("k"), "id").select(
+        (F.col("id") % 20 * 10 + F.col("k")).alias("bucket"), "id")
+    found = linked(buckets, lambda pairs: pairs)
+    assert found.where(F.col("component") != F.col("id") % 20).count() == 0
+    assert tables["buckets"].count() == 60

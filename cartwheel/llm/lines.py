@@ -175,25 +175,21 @@ def _repeated(texts: DataFrame) -> DataFrame:
         .mapInArrow(_signed, "doc_id long, line int, id long, bands array<long>, hint array<long>"), "lines")
     signed = lines.where("bands is not null")
 
-    def texts_of(wanted: DataFrame) -> DataFrame:
+    held = None  # the texts of all lines that may be compared, found once
+
+    def closer(wanted: DataFrame) -> DataFrame:
+        nonlocal held
         asked = (signed.select("doc_id", "line", "id").join(wanted, "id").dropDuplicates(["id", "doc_id"])
                  .groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("asked")))
         found = F.expr("inline(transform(array(split(text, '\\n', -1)), held ->"
                        " transform(asked, x -> struct(x.id as id, get(held, x.line) as text)))[0])")
-        return stored(texts.join(asked, "doc_id").select(found).where(F.xxhash64("text") == F.col("id"))
+        held = stored(texts.join(asked, "doc_id").select(found).where(F.xxhash64("text") == F.col("id"))
                       .dropDuplicates(["id"]), "line-texts")
-
-    last_texts = None
-
-    def closer(ids: DataFrame) -> DataFrame:
-        nonlocal last_texts
-        last_texts = texts_of(ids)
-        return last_texts.mapInArrow(_closer, "id long, closer array<long>")
+        return held.mapInArrow(_closer, "id long, closer array<long>")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
-        found = last_texts if last_texts is not None else texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        one, other = (found.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+        one, other = (held.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(_alike, "a long, b long")
 
     groups = linked(signed.select(F.explode("bands").alias("bucket"), "id"), similar,

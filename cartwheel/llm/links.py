@@ -87,8 +87,8 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
 
     ``hints`` has a small ``hint`` for each id, perhaps more than once, and ``possible`` tells from two hints whether
     their pair can be a link at all; other pairs are never made. Hints that would be too large to keep for all ids
-    can be made for the few whose pairs are all compared at the end: ``closer`` gives rows (id, closer) for a
-    table of ids, and ``still_possible`` judges two of them."""
+    can be made for those whose pairs are all compared at the end: ``closer`` gets a table of all ids that share a
+    bucket, before any pair is made, and gives rows (id, closer); ``still_possible`` judges two of them."""
     whole = Window.partitionBy("bucket")
     members = stored(buckets.select("bucket", "id", F.min("id").over(whole).alias("least"), F.max("id").over(whole).alias("most"))
                      .where("least != most").drop("most").distinct(), "members")
@@ -100,6 +100,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
     members = stored(members.join(same.select("bucket"), "bucket", "left_semi"), "buckets")
     if hints is not None:
         hints = stored(hints.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "hints")
+    close = None if closer is None else closer(members.select("id").distinct())
     links, labels, before = None, None, float("inf")
     for turn in range(PIVOT_ROUNDS + 1):
         known = members.withColumn("component", F.col("id")) if labels is None else members.join(
@@ -117,10 +118,8 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
         before = todo
         if last:
             own = known.join(groups.select("bucket"), "bucket")
-            own = own if hints is None else own.join(hints, "id")
-            if closer is not None:
-                own = stored(own, "open-ids")
-                own = own.join(closer(own.select("id").distinct()), "id")
+            for more in (hints, close):
+                own = own if more is None else own.join(more, "id")
             own = stored(own, "open-members")
             one, other = own.alias("p"), own.alias("q")
             open_pair = ((F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.id") < F.col("q.id"))

@@ -118,7 +118,8 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
         before = todo
         if last:
             own = known.join(groups.select("bucket"), "bucket")
-            for more in (hints, close):
+            shared = members.groupBy("id").agg(F.collect_list("bucket").alias("shared"))
+            for more in (shared, hints, close):
                 own = own if more is None else own.join(more, "id")
             own = stored(own, "open-members")
             one, other = own.alias("p"), own.alias("q")
@@ -128,6 +129,8 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
                 open_pair &= possible(F.col("p.hint"), F.col("q.hint"))
             if closer is not None:
                 open_pair &= still_possible(F.col("p.closer"), F.col("q.closer"))
+            # Two rows often share several buckets; the smallest of these makes their pair.
+            open_pair &= ~F.exists("p.shared", lambda x: (x < F.col("p.bucket")) & F.array_contains("q.shared", x))
             pairs = one.join(other, open_pair).select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
         else:
             pairs = known.join(groups, "bucket").where("component != pivot.component").select(
@@ -135,7 +138,7 @@ def linked(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], hints:
             if hints is not None:
                 one, other = (hints.select(F.col("id").alias(x), F.col("hint").alias(f"{x}_hint")) for x in "ab")
                 pairs = pairs.join(one, "a").join(other, "b").where(possible(F.col("a_hint"), F.col("b_hint"))).select("a", "b")
-        found = stored(similar(pairs.distinct()).select("a", "b"), "similar")
+        found = stored(similar(pairs).select("a", "b"), "similar")
         if turn == 0 and not last:
             # A bucket whose members are all linked to the first one is done with.
             left = members.where("id != least").join(

@@ -36,3 +36,19 @@ def test_buckets_with_the_same_members_count_once(spark, monkeypatch):
     found = linked(buckets, lambda pairs: pairs)
     assert found.where(F.col("component") != F.col("id") % 20).count() == 0
     assert tables["buckets"].count() == 60
+
+
+def test_rows_that_share_several_buckets_make_one_pair(spark):
+    made = []
+
+    def similar(pairs):
+        made.append((pairs.count(), pairs._jdf.queryExecution().optimizedPlan().toString()))
+        return pairs.where("b < 2")
+
+    # Rows 0 and 1 stand in all ten buckets, with another row in each.
+    buckets = spark.range(10).select(F.col("id").alias("bucket"), F.explode(F.array(F.lit(0), F.lit(1), F.col("id") + 2)).alias("id"))
+    found = linked(buckets, similar)
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (1, 0)]
+    [(count, plan)] = made
+    assert count == 21
+    assert "Aggregate" not in plan  # repeats are never made, not removed later

@@ -122,10 +122,12 @@ def activity_with_product_sales(spark: SparkSession, warehouse: str) -> DataFram
 
 
 # -- reports -------------------------------------------------------------------
+# Those that take ``activity`` read it instead of the warehouse. It holds rows of ``activity_for``,
+# stored once for several reports.
 
-def action_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+def action_counts(spark: SparkSession, warehouse: str, activity: DataFrame | None = None) -> DataFrame:
     """Activity rows per exact action text, most frequent first."""
-    return reports.action_counts(activity_for(spark, warehouse, ["action"]))
+    return reports.action_counts(activity or activity_for(spark, warehouse, ["action"]))
 
 
 def action_share(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -133,9 +135,9 @@ def action_share(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.action_share(activity_for(spark, warehouse, ["action"]))
 
 
-def total_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+def total_sales(spark: SparkSession, warehouse: str, activity: DataFrame | None = None) -> DataFrame:
     """The sum of all purchase amounts in the activity table."""
-    return reports.total_sales(activity_for(spark, warehouse, ["action"]))
+    return reports.total_sales(activity or activity_for(spark, warehouse, ["action"]))
 
 
 def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -144,21 +146,21 @@ def product_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.product_sales(logs, products, joins.line_sales(logs, products))
 
 
-def revenue_by_product(spark: SparkSession, warehouse: str) -> DataFrame:
+def revenue_by_product(spark: SparkSession, warehouse: str, activity: DataFrame | None = None) -> DataFrame:
     """Purchase revenue per product number, ascending by product."""
     return reports.revenue_by_product(
-        activity_for(spark, warehouse, ["action", "product_id"]))
+        activity or activity_for(spark, warehouse, ["action", "product_id"]))
 
 
-def revenue_by_category(spark: SparkSession, warehouse: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, warehouse: str, activity: DataFrame | None = None) -> DataFrame:
     """Purchase revenue per category text, ascending, null first."""
     return reports.revenue_by_category(
-        activity_for(spark, warehouse, ["action", "category"]))
+        activity or activity_for(spark, warehouse, ["action", "category"]))
 
 
-def spend_by_customer(spark: SparkSession, warehouse: str) -> DataFrame:
+def spend_by_customer(spark: SparkSession, warehouse: str, activity: DataFrame | None = None) -> DataFrame:
     """Purchase amount per customer code."""
-    return reports.spend_by_customer(activity_for(spark, warehouse, ["action"]))
+    return reports.spend_by_customer(activity or activity_for(spark, warehouse, ["action"]))
 
 
 def top_products(spark: SparkSession, warehouse: str, k: int = 1) -> DataFrame:
@@ -217,9 +219,9 @@ def distinct_viewers(spark: SparkSession, warehouse: str) -> DataFrame:
     return reports.distinct_viewers(activity_for(spark, warehouse, ["action"]))
 
 
-def unique_customers(spark: SparkSession, warehouse: str) -> DataFrame:
+def unique_customers(spark: SparkSession, warehouse: str, activity: DataFrame | None = None) -> DataFrame:
     """The number of distinct customers with a matched view."""
-    return reports.unique_customers(activity_for(spark, warehouse, ["action"]))
+    return reports.unique_customers(activity or activity_for(spark, warehouse, ["action"]))
 
 
 def approx_unique_viewers(spark: SparkSession, warehouse: str) -> DataFrame:

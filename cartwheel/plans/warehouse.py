@@ -164,18 +164,36 @@ def load_everything(spark: SparkSession, warehouse: str, out: str) -> None:
         landing.append_to_table(rows, out, "web_logs")
 
 
+def _activity_for_reports(spark: SparkSession, warehouse: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Activity rows for each customer and action, and purchases for each product and category.
+
+    Both are stored under ``out``, so that reports on them don't read and join the logs again."""
+    by_customer = activity.activity_for(spark, warehouse, ["action"]).select("customer_id", "action", "_n", "_amount")
+    purchases = joins.purchases_only(activity.activity_for(spark, warehouse, ["action", "product_id", "category"]))
+    by_product = purchases.groupBy("action", "product_id", "category").agg(
+        F.sum("_n").alias("_n"), F.sum("_amount").cast(MONEY).alias("_amount"))
+    stored = []
+    for name, rows in (("by_customer", by_customer), ("by_product", by_product)):
+        rows.write.parquet(f"{out}/{name}")
+        stored.append(spark.read.schema(rows.schema).parquet(f"{out}/{name}"))
+    return stored[0], stored[1]
+
+
 def landed_activity_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     """The activity reports over the warehouse and all that landed, as one frame
     ``(report, item, value)``."""
     out = job_dir(spark, "warehouse")
     load_everything(spark, warehouse, out)
+    by_customer, by_product = _activity_for_reports(spark, out, f"{out}/activity")
     found = None
-    for report, item, value in [
-            (activity.action_counts, "action", "n"), (activity.unique_customers, None, "unique_customers"),
-            (activity.revenue_by_category, "category", "total_sale_by_category"),
-            (activity.total_sales, None, "total_sales"), (activity.revenue_by_product, "product_id", "total_sale"),
-            (activity.spend_by_customer, "customer_id", "total_purchase")]:
-        part = report(spark, out).select(
+    for report, rows, item, value in [
+            (activity.action_counts, by_customer, "action", "n"),
+            (activity.unique_customers, by_customer, None, "unique_customers"),
+            (activity.revenue_by_category, by_product, "category", "total_sale_by_category"),
+            (activity.total_sales, by_customer, None, "total_sales"),
+            (activity.revenue_by_product, by_product, "product_id", "total_sale"),
+            (activity.spend_by_customer, by_customer, "customer_id", "total_purchase")]:
+        part = report(spark, out, rows).select(
             F.lit(report.__name__).alias("report"),
             (F.col(item) if item else F.lit(None)).cast("string").alias("item"), F.col(value).cast(MONEY).alias("value"))
         found = part if found is None else found.unionByName(part)

@@ -55,6 +55,26 @@ def test_loads_append_to_existing_tables(spark, scratch):
             assert file.read() == f"product_id,product_name,category,price\n1,Mug,Home,{price}\n"
 
 
+def test_landed_reports_share_stored_activity(spark, scratch):
+    """Odd logs count as in each report of its own, and the reports don't read the logs again."""
+    logs = [(k, "2023-08-01 10:00:00", customer, product, action, quantity) for k, (customer, product, action, quantity) in enumerate([
+        ("CUST1", "PROD001", "purchase", 2), ("CUST1", "PROD001", "purchase", 2), ("CUST1", "PROD002", "purchase", None),
+        ("CUST2", "PROD002", "purchase", None), ("CUST2", "PROD003", "purchase", 1), ("CUST2", "PROD001", "view", 1),
+        ("CUST1", "PROD001", "view", None), ("CUST1", "PROD001", None, 1), ("CUST2", "PROD001", "", 1),
+        (None, "PROD001", "purchase", 5), ("CUST9", "PROD001", "purchase", 5), ("CUST1", "PROD009", "purchase", 5), ("CUST1", None, "view", 1)])]
+    wh = make_warehouse(spark, scratch + "/wh", {
+        "web_logs": [*logs, logs[0]], "customers": [("CUST1", "A", "B", None, None), ("CUST1", "A", "C", None, None), ("CUST2", *[None] * 4)],
+        "products": [(1, "Mug", "Home", D("3.00")), (1, "Mug", None, D("4.00")), (2, "Pen", None, D("1.50")), (3, "Cup", "Home", None)]})
+    found = warehouse.landed_activity_reports(spark, wh)
+    assert not any("web_logs" in file for file in found.inputFiles())
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("action_counts", "purchase", D("6.00")), ("action_counts", "view", D("2.00")), ("action_counts", "", D("1.00")),
+        ("unique_customers", None, D("2.00")), ("total_sales", None, D("24.00")),
+        ("revenue_by_category", None, D("24.00")), ("revenue_by_category", "Home", None),
+        ("revenue_by_product", "1", D("24.00")), ("revenue_by_product", "2", None), ("revenue_by_product", "3", None),
+        ("spend_by_customer", "CUST1", D("24.00")), ("spend_by_customer", "CUST2", None)], key=str)
+
+
 def test_sales_at_the_price_of_the_time(spark, scratch):
     """Against a loop over all prices for each purchase; one product has most purchases."""
     dice = random.Random(11)

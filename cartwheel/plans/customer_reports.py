customer_visits: shuffle the logs of usual customers once instead of twice

Symptom: customer_visits shuffled all logs by customer and hour, and then nearly as many partial visits again by customer.
Evidence: On 0.05 GB of tables with 3,030,000 logs, it wrote and read 197 MB of shuffle. The second shuffle was 94 MB of that, and only very busy customers need it.
Fix: A sketch of the customer column finds customers with more than 100,000 logs, a thousand at most. Only their logs still go through both shuffles; all others are grouped into visits after one shuffle by customer.
Effect: at 1 GB of input CPU 1016 -> 718 s, shuffle 1.85 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.77 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 4135 -> 3246 s, shuffle 11.21 -> 3.98 GB, spill 0.00 -> 0.82 GB, read 1.96 -> 4.62 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 854 -> 783 s, shuffle 1.68 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.74 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -39,29 +39,42 @@ def _numbered_visits(rows: DataFrame, keys: list[str], start: str, end: str, gap
     return rows.withColumn("_begins", begins).withColumn("visit", F.sum("_begins").over(order)).drop("_begins")
 
 
-def visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def _busy_customers(logs: DataFrame, busy: int) -> DataFrame:
+    """The customers with more than ``busy`` logs, a thousand at most, as a sketch estimates them."""
+    top = logs.agg(F.expr("approx_top_k(customer_id, 1000, 10000)").alias("top")).select(F.inline("top"))
+    return top.where(F.col("count") > busy).select(F.col("item").alias("customer_id"))
+
+
+def visits(logs: DataFrame, gap_minutes: int = 30, busy: int = 100_000) -> DataFrame:
     """Group conformed logs into visits: stretches of a customer's actions no more than
     ``gap_minutes`` apart, without regard to midnight.
 
-    Visits are first found within each hour, so that a busy customer's logs are spread over
-    many tasks. What is left of them are a few partial visits an hour, which are then joined
-    where one hour's last meets the next one's first."""
-    logs = logs.where("customer_id is not null and event_ts is not null").select(
-        "customer_id", "event_ts", "action", "product_id", F.date_trunc("hour", "event_ts").alias("hour"))
-
-    def times(action: str):
-        return F.count_if(F.col("action") == action)
-
-    parts = (_numbered_visits(logs, ["customer_id", "hour"], "event_ts", "event_ts", gap_minutes)
-             .groupBy("customer_id", "hour", "visit").agg(
-                 F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"),
-                 F.count(F.lit(1)).alias("actions"), times("view").alias("views"), times("add_to_cart").alias("carts"),
-                 times("purchase").alias("purchases"), F.collect_set("product_id").alias("seen")).drop("visit"))
-    whole = _numbered_visits(parts, ["customer_id"], "visit_start", "visit_end", gap_minutes)
-    return whole.groupBy("customer_id", "visit").agg(
+    The logs of a customer are shuffled once, to one task. Only those of customers with more than
+    ``busy`` logs are spread over many tasks: their visits are first found within each hour. What is
+    left of them are a few partial visits an hour, which are then joined where one hour's last meets
+    the next one's first. Who counts as busy does not change the result."""
+    many = F.broadcast(_busy_customers(logs, busy))
+    logs = logs.select("customer_id", "event_ts", "action", "product_id")
+    timed = "customer_id is not null and event_ts is not null"
+    usual = logs.join(many, "customer_id", "left_anti").where(timed)
+    hourly = logs.join(many, "customer_id", "left_semi").where(timed).withColumn("hour", F.date_trunc("hour", "event_ts"))
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        def times(action: str):
+            return F.count_if(F.col("action") == action)
+
+        return _numbered_visits(rows, [*keys], "event_ts", "event_ts", gap_minutes).groupBy(*keys, "visit").agg(
+            F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"),
+            F.count(F.lit(1)).alias("actions"), times("view").alias("views"), times("add_to_cart").alias("carts"),
+            times("purchase").alias("purchases"), F.collect_set("product_id").alias("seen")).drop("visit")
+
+    parts = _numbered_visits(summed(hourly, "customer_id", "hour"), ["customer_id"], "visit_start", "visit_end", gap_minutes)
+    joined = parts.groupBy("customer_id", "visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
         *[F.sum(x).alias(x) for x in ("actions", "views", "carts", "purchases")],
-        F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).cast("long").alias("products")).drop("visit")
+        F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")).drop("visit")
+    return summed(usual, "customer_id").unionByName(joined).withColumn(
+        "products", F.size("seen").cast("long")).drop("seen")
 
 
 def customer_visits(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -28,7 +28,8 @@ def test_matches_sql(spark, request, folder, name, query):
 LOG = "customer_id string, event_ts timestamp_ntz, action string, product_id int"
 
 
-def test_visits_of_a_busy_customer(spark):
+@pytest.mark.parametrize("busy", [100, 100_000])
+def test_visits_of_a_busy_customer(spark, busy):
     # Logs made up for the test: most are one customer's, over two days.
     draw, start = random.Random(5), dt.datetime(2023, 8, 1, 22)
     rows = [("CUST1" if k % 10 else f"CUST{k}", start + dt.timedelta(seconds=draw.choice([k, 30 * k, 60 * k, 900 * (k % 200)])),
@@ -44,11 +45,26 @@ def test_visits_of_a_busy_customer(spark):
         visit[2] = at
         visit[3][action] += 1
         visit[4].add(product)
-    got = [tuple(r) for r in reports.visits(spark.createDataFrame(rows, LOG).repartition(5)).collect()]
+    got = [tuple(r) for r in reports.visits(spark.createDataFrame(rows, LOG).repartition(5), busy=busy).collect()]
     assert sorted(got) == sorted((c, a, b, n.total(), n["view"], n["add_to_cart"], n["purchase"], len(p - {None}))
                                  for c, a, b, n, p in want)
 
 
+@pytest.mark.parametrize("busy, shuffles", [(100_000, 1), (20, 3)])
+def test_visits_shuffle_logs_of_usual_customers_once(spark, busy, shuffles):
+    rows = [(f"CUST{min(k, 30)}", dt.datetime(2023, 8, 1) + dt.timedelta(minutes=20 * k), "view", k) for k in range(60)]
+    found = reports.visits(spark.createDataFrame([*rows, *rows, (None, rows[0][1], "view", 1)], LOG), busy=busy)
+    assert sorted((r.customer_id, r.actions, r.products) for r in found.collect()) == sorted(
+        [(f"CUST{k}", 2, 1) for k in range(30)] + [("CUST30", 60, 30)])
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("hashpartitioning(customer_id") == shuffles
+
+
+def test_no_visits(spark):
+    assert reports.visits(spark.createDataFrame([], LOG)).collect() == []
+    assert reports.visits(spark.createDataFrame([(None, None, "view", 1)], LOG)).collect() == []
+
+
 def test_products_bought_together_by_a_customer_of_everything(spark):
     # Purchases made up for the test; one customer bought the whole catalog.
     draw = random.Random(6)
